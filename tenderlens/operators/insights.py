@@ -41,7 +41,7 @@ def overview(rows: DataFrame) -> DataFrame:
 
 def vendors_per_bid(rows: DataFrame) -> DataFrame:
     """Distinct non-null vendor names per non-null bid id (0 is possible)."""
-    pairs = rows.where(F.col("bid_id").isNotNull()).groupBy("bid_id", "vendor_name").agg()
+    pairs = rows.where(F.col("bid_id").isNotNull()).select("bid_id", "vendor_name").distinct()
     return pairs.groupBy("bid_id").agg(F.count("vendor_name").alias("vendors"))
 
 
@@ -94,8 +94,7 @@ def repeat_winners(rows: DataFrame, min_wins: int = 2) -> DataFrame:
     """Winners of at least ``min_wins`` distinct bids, most wins first, then by name."""
     pairs = (
         rows.where(F.col("bid_id").isNotNull() & F.col("winner_name").isNotNull())
-        .groupBy("winner_name", "bid_id")
-        .agg()
+        .select("winner_name", "bid_id").distinct()
     )
     wins = pairs.groupBy("winner_name").agg(
         F.count(F.lit(1)).alias("win_count"),
@@ -110,7 +109,7 @@ def repeat_winners(rows: DataFrame, min_wins: int = 2) -> DataFrame:
 
 def category_distribution(rows: DataFrame) -> DataFrame:
     """Distinct bids per non-null category, largest first, then by name."""
-    pairs = rows.where(F.col("category").isNotNull()).groupBy("category", "bid_id").agg()
+    pairs = rows.where(F.col("category").isNotNull()).select("category", "bid_id").distinct()
     return (
         pairs.groupBy("category")
         .agg(F.count(F.lit(1)).alias("bid_count"))

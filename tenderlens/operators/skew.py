@@ -21,6 +21,18 @@ _SALT = "__salt"
 _SALTS = "__salts"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the session's checkpoint folder and cut its lineage.
+
+    Statistics tables have one row per group, far fewer than the rows they
+    describe; reading them back keeps later plans small.
+    """
+    from tenderlens.workspace import shared_folder
+
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
     try:
@@ -64,10 +76,12 @@ def join_group_stats(
     """Left-join ``stats`` (one row per key, with ``count_col`` = rows per key) onto ``rows``.
 
     ``salt_by`` are row columns whose hash spreads a hot group's rows; they should
-    be close to unique within a group. Keys compare null-safely.
+    be close to unique within a group. Keys compare null-safely. ``stats`` is
+    computed once and checkpointed, since the plan reads it three times.
     """
     keys = list(keys)
     partitions = shuffle_partitions(rows)
+    stats = materialize(stats)
     hot = F.broadcast(hot_groups(stats, keys, count_col, partitions))
 
     salted_rows = _null_safe_join(rows, hot, keys, "left").withColumn(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.operators import anomalies, cleaning, insights
+from tenderlens.operators import analytics, anomalies, cleaning, insights
 from tenderlens.operators.records import flatten_bids as flatten
 from tenderlens.plans.processing import processed_rows, write_and_read_back
 from tenderlens.schemas import FLAT_COLUMNS
@@ -228,3 +228,93 @@ def anomaly_profile(spark: SparkSession, folder: str) -> DataFrame:
     return insights.anomaly_profile(processed(spark, folder))
 
 
+
+
+# Runs, history and further analyses --------------------------------------------
+
+def upsert_latest_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all runs into one current record per bid, written as a table and read back."""
+    from tenderlens.operators.history import latest_as_columns
+    from tenderlens.plans.merge_table import merge_into
+
+    target = run_folder(spark, "upsert_latest_records") + "/latest"
+    merged = merge_into(spark, target, records(spark, folder))
+    return latest_as_columns(merged)
+
+
+def result_changes_between_runs(spark: SparkSession, folder: str) -> DataFrame:
+    from tenderlens.operators.history import result_changes
+
+    return result_changes(records(spark, folder))
+
+
+def current_state_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report over only the latest scrape of each bid."""
+    from tenderlens.operators.history import latest_records
+
+    out = run_folder(spark, "current_state_report")
+    latest = latest_records(records(spark, folder))
+    rows = write_and_read_back(spark, processed_rows(latest, ["rec_seq"]), out + "/processed")
+    return report_from_rows(spark, rows, out)
+
+
+def suspicious_awards(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.suspicious_awards(processed(spark, folder))
+
+
+def bid_competition_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.bid_competition_profile(processed(spark, folder))
+
+
+def vendor_win_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.vendor_win_profile(processed(spark, folder))
+
+
+def vendor_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.vendor_name_variants(flat_rows(spark, folder))
+
+
+def rank_price_disagreement(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rank_price_disagreement(cleaned_rows(spark, folder))
+
+
+def buyer_anomaly_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.buyer_anomaly_rates(processed(spark, folder))
+
+
+def category_winner_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_winner_concentration(
+        processed_read_back(spark, folder, "category_winner_concentration")
+    )
+
+
+def duplicate_quote_bids(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.duplicate_quote_bids(cleaned_rows(spark, folder))
+
+
+def single_bidder_share_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.single_bidder_share_by_category(
+        processed_read_back(spark, folder, "single_bidder_share_by_category")
+    )
+
+
+def price_gap_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.price_gap_by_category(processed_read_back(spark, folder, "price_gap_by_category"))
+
+
+def approx_price_gap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_price_gap_quantiles(processed_read_back(spark, folder, "approx_price_gap_quantiles"))
+
+
+def approx_distinct_vendors(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_distinct_vendors(processed(spark, folder))
+
+
+def approx_top_winners(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_top_winners(processed_read_back(spark, folder, "approx_top_winners"))
+
+
+def approx_gap_median_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.approx_gap_median_by_category(
+        processed_read_back(spark, folder, "approx_gap_median_by_category")
+    )
