@@ -16,7 +16,7 @@ from tenderlens.functions import round2
 from tenderlens.operators.anomalies import lowest_two_prices, positive
 from tenderlens.operators.quantiles import exact_median
 
-ROW_KEYS = ("rec_seq", "pos", "line_id", "crawl_id")
+ROW_KEYS = ("rec_seq", "pos", "line_id", "crawl_id", "card_rank")
 
 
 def _one_row(spark: SparkSession, **cols: Column) -> DataFrame:
