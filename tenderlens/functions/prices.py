@@ -6,7 +6,7 @@ read as is, else the first run of digits (with its decimal part) is read
 unsigned, else 0. The result is never null.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.functions.text import strip_unicode
@@ -19,16 +19,36 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 FIRST_NUMBER_PATTERN = r"([0-9]+\.?[0-9]*)"
 
 
-def clean_price(col: Column) -> Column:
-    stripped = strip_unicode(col)
-    no_symbols = F.replace(
-        F.translate(stripped, "\u20b9\u00a0", ""), F.lit(","), F.lit("")
-    )
-    body = strip_unicode(no_symbols)
+def _stripped(col: Column) -> Column:
+    return strip_unicode(col)
+
+
+def _body(stripped: Column) -> Column:
+    return strip_unicode(F.replace(F.translate(stripped, "\u20b9\u00a0", ""), F.lit(","), F.lit("")))
+
+
+def _value(raw: Column, stripped: Column, body: Column) -> Column:
     fallback = F.regexp_extract(body, FIRST_NUMBER_PATTERN, 1)
     parsed = (
         F.when(body.rlike(DECIMAL_PATTERN), body.try_cast("double"))
         .when(fallback != "", fallback.try_cast("double"))
     )
-    missing = col.isNull() | (stripped == "") | F.upper(stripped).isin(MISSING_PRICE_WORDS)
+    missing = raw.isNull() | (stripped == "") | F.upper(stripped).isin(MISSING_PRICE_WORDS)
     return F.when(missing, F.lit(0.0)).otherwise(F.coalesce(parsed, F.lit(0.0)))
+
+
+def clean_price(col: Column) -> Column:
+    """The cleaned price as one expression (for use on a few values)."""
+    stripped = _stripped(col)
+    return _value(col, stripped, _body(stripped))
+
+
+def clean_price_columns(df: DataFrame, columns) -> DataFrame:
+    """Clean price columns in place, computing each intermediate once per row."""
+    cols = list(columns)
+    if not cols:
+        return df
+    df = df.withColumns({f"__s_{c}": _stripped(F.col(c)) for c in cols})
+    df = df.withColumns({f"__b_{c}": _body(F.col(f"__s_{c}")) for c in cols})
+    df = df.withColumns({c: _value(F.col(c), F.col(f"__s_{c}"), F.col(f"__b_{c}")) for c in cols})
+    return df.drop(*[f"__{p}_{c}" for c in cols for p in ("s", "b")])

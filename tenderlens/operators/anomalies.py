@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlens.operators.cleaning import clean_flat, pair_counts
-from tenderlens.operators.skew import join_group_stats
+from tenderlens.operators.skew import join_group_stats, materialize
 from tenderlens.schemas import ANOMALY_FLAGS, CLEANED_COLUMNS
 
 DEFAULT_GAP_THRESHOLD = 0.5
@@ -155,12 +155,14 @@ def process_flat(
 ) -> DataFrame:
     """Flat rows to processed rows: clean, flag duplicates and anomalies.
 
-    The duplicate counts (per bid and vendor) and the bid statistics are joined
-    into one table keyed by (bid_id, vendor_name), so the wide rows are shuffled
-    once; both joins split hot keys.
+    The cleaned rows are computed once and checkpointed. The duplicate counts (per
+    bid and vendor) and the bid statistics are joined into one table keyed by
+    (bid_id, vendor_name), so the wide rows are shuffled once; both joins split
+    hot keys.
     """
     row_key = list(row_key)
-    cleaned = clean_flat(flat, row_key)
+    # Read three times below (pair counts, price levels, the final join): clean once.
+    cleaned = materialize(clean_flat(flat, row_key))
     pairs = pair_counts(cleaned)
     vendors = pairs.groupBy("bid_id").agg(
         F.count(F.lit(1)).alias("_bid_pairs"),

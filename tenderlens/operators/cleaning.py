@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tenderlens.functions import clean_price, normalize_name
+from tenderlens.functions.names import normalize_name_columns
+from tenderlens.functions.prices import clean_price_columns
 from tenderlens.operators.records import flatten_bids
 from tenderlens.operators.skew import join_group_stats
 from tenderlens.schemas import (
@@ -22,14 +23,12 @@ from tenderlens.schemas import (
 
 def clean_prices(df: DataFrame) -> DataFrame:
     """Price text to doubles; a missing price column is skipped."""
-    present = {c: clean_price(F.col(c)) for c in PRICE_COLUMNS if c in df.columns}
-    return df.withColumns(present) if present else df
+    return clean_price_columns(df, [c for c in PRICE_COLUMNS if c in df.columns])
 
 
 def normalize_names(df: DataFrame) -> DataFrame:
     """Normalise vendor and winner names; a missing name column is skipped."""
-    present = {c: normalize_name(F.col(c)) for c in NAME_COLUMNS if c in df.columns}
-    return df.withColumns(present) if present else df
+    return normalize_name_columns(df, [c for c in NAME_COLUMNS if c in df.columns])
 
 
 def flag_complete(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:

@@ -22,15 +22,19 @@ _SALTS = "__salts"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the session's checkpoint folder and cut its lineage.
+    """Compute ``df`` once, write it as Parquet under the session's shared folder
+    and read it back, which cuts its lineage.
 
-    Statistics tables have one row per group, far fewer than the rows they
-    describe; reading them back keeps later plans small.
+    Used where a plan reads the same intermediate table several times; the
+    written copy survives the loss of executors, and the plans that read it stay
+    small. The copy is written in a new folder each time and is never removed by
+    this library.
     """
-    from tenderlens.workspace import shared_folder
+    from tenderlens.workspace import scratch_table
 
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_table(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def shuffle_partitions(df: DataFrame) -> int:

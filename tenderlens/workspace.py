@@ -28,3 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``; nothing is written there yet."""
     return f"{shared_folder(spark)}/tenderlens-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def scratch_table(spark: SparkSession) -> str:
+    """A new, unused path for an intermediate table under the shared folder."""
+    return f"{shared_folder(spark)}/tenderlens-intermediate/{uuid.uuid4().hex}"
