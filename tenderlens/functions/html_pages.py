@@ -313,6 +313,11 @@ def _body_text_lower(root: Node) -> str:
     return text_content(body).lower()
 
 
+def is_challenge(html: str) -> bool:
+    """Whether a page is a bot challenge (challenge element or captcha iframe)."""
+    return _challenge(parse(html))
+
+
 def parse_page(kind: str, html: str) -> dict:
     """The compact fields of one page; listing fields for listings, table fields
     for detail pages, the challenge flag for both."""

@@ -153,16 +153,25 @@ def flag_anomalies(
 def process_flat(
     flat: DataFrame, row_key: Sequence[str] = ("rec_seq", "pos"), threshold: float = DEFAULT_GAP_THRESHOLD
 ) -> DataFrame:
-    """Flat rows to processed rows: clean, flag duplicates and anomalies.
+    """Flat rows to processed rows: clean, then flag duplicates and anomalies."""
+    row_key = list(row_key)
+    # Read three times (pair counts, price levels, the final join): clean once.
+    return process_cleaned(materialize(clean_flat(flat, row_key)), row_key, threshold)
+
+
+def process_cleaned(
+    cleaned: DataFrame,
+    row_key: Sequence[str] = ("rec_seq", "pos"),
+    threshold: float = DEFAULT_GAP_THRESHOLD,
+    extra: Sequence[str] = (),
+) -> DataFrame:
+    """Cleaned rows (prices, names, completeness, filling) to processed rows.
 
-    The cleaned rows are computed once and checkpointed. The duplicate counts (per
-    bid and vendor) and the bid statistics are joined into one table keyed by
-    (bid_id, vendor_name), so the wide rows are shuffled once; both joins split
-    hot keys.
+    The duplicate counts (per bid and vendor) and the bid statistics are joined
+    into one table keyed by (bid_id, vendor_name), so the wide rows are shuffled
+    once; both joins split hot keys. ``extra`` columns are carried through.
     """
     row_key = list(row_key)
-    # Read three times below (pair counts, price levels, the final join): clean once.
-    cleaned = materialize(clean_flat(flat, row_key))
     pairs = pair_counts(cleaned)
     vendors = pairs.groupBy("bid_id").agg(
         F.count(F.lit(1)).alias("_bid_pairs"),
@@ -180,4 +189,4 @@ def process_flat(
             "anomaly_large_gap": _large_gap(threshold),
         }
     ).withColumn("anomaly_count", _count_flags())
-    return out.select(*row_key, *CLEANED_COLUMNS, *ANOMALY_FLAGS, "anomaly_count")
+    return out.select(*row_key, *CLEANED_COLUMNS, *ANOMALY_FLAGS, "anomaly_count", *extra)

@@ -97,6 +97,33 @@ def parse_captures(captures: DataFrame) -> DataFrame:
     return pages.mapInArrow(parse, PARSED_SCHEMA)
 
 
+def capture_store(captures: DataFrame, host: str = PORTAL_HOST, domain: str = PORTAL_DOMAIN) -> DataFrame:
+    """Every capture without its HTML: the crawler's checks plus the parsed fields.
+
+    This compact table is what all later extraction steps read; a failed fetch
+    (null or blank HTML) has ``failed`` set and no parsed fields.
+    """
+    url = F.col("final_url")
+    html_lower = F.lower(F.col("html"))
+    path = F.regexp_replace(F.substring_index(url, host, -1), "^/+|/+$", "")
+    valid = url.contains(host) & ~path.isin(NON_DETAIL_PATHS) & _contains_any(url, DETAIL_URL_KEYWORDS)
+    login = url.contains("sso." + domain) | (url.contains(domain) & ~url.contains(host))
+    home = url.contains("auth/logout") | (
+        url.contains(domain) & ~url.contains(host) & ~url.contains("fulfilment") & ~url.contains("sso")
+    )
+    flags = captures.select(
+        "seq", "crawl_id", "kind", "url", "final_url", "fetched_at",
+        (~non_blank(F.col("html"))).alias("failed"),
+        F.coalesce(_contains_any(html_lower, BID_CONTENT_MARKERS), F.lit(False)).alias("has_bid_content"),
+        F.coalesce(valid, F.lit(False)).alias("valid_detail_url"),
+        F.coalesce(login, F.lit(False)).alias("login_redirect"),
+        F.coalesce(home, F.lit(False)).alias("home_redirect"),
+    )
+    parsed = parse_captures(captures).drop("crawl_id", "kind", "url")
+    joined = flags.join(parsed, "seq", "left")
+    return joined.withColumn("challenge", F.coalesce(F.col("challenge"), F.lit(False)))
+
+
 # Listing pages ------------------------------------------------------------------
 
 def extract_listing_cards(parsed: DataFrame) -> DataFrame:
@@ -137,8 +164,8 @@ def resolve_bid_urls(cards: DataFrame, base: str = PORTAL_BASE) -> DataFrame:
 
 
 def extract_pagination(parsed: DataFrame) -> DataFrame:
-    """Per listing page: current page, claimed total, next-page markers."""
-    listing = parsed.where(F.col("kind") == "listing")
+    """Per listing page with HTML: current page, claimed total, next-page markers."""
+    listing = parsed.where((F.col("kind") == "listing") & ~F.col("failed"))
     cur = F.col("current_text")
     current = F.when(cur.isNotNull() & _all_digits(cur), cur.try_cast("long"))
     numbers = F.transform(F.filter("page_links", lambda t: _all_digits(t)), lambda t: t.try_cast("long"))
@@ -154,12 +181,19 @@ def extract_pagination(parsed: DataFrame) -> DataFrame:
 
 
 def listing_pages(parsed: DataFrame) -> DataFrame:
-    """Per listing page: valid cards in page order, and whether the walk may go on."""
+    """Per listing capture: valid cards in page order, and whether the walk may go on.
+
+    A failed fetch is a page with no card.
+    """
     listing = parsed.where(F.col("kind") == "listing")
     pager = extract_pagination(parsed).select("seq", "has_next", "has_next_link")
-    valid = F.filter("cards", lambda c: c["bid_id"] != "")
-    return listing.select("seq", "crawl_id", valid.alias("valid_cards")).join(pager, "seq").withColumn(
-        "page_cards", F.size("valid_cards").cast("long")
+    cards = F.coalesce(F.col("cards"), F.array().cast(T.ArrayType(_CARD)))
+    valid = F.filter(cards, lambda c: c["bid_id"] != "")
+    return (
+        listing.select("seq", "crawl_id", valid.alias("valid_cards"))
+        .join(pager, "seq", "left")
+        .withColumn("page_cards", F.size("valid_cards").cast("long"))
+        .fillna(False, ["has_next", "has_next_link"])
     )
 
 
@@ -202,9 +236,9 @@ def take_listings(parsed: DataFrame, target_count: int | None = DEFAULT_TARGET_C
     return ranked
 
 
-def crawl_walk_summary(parsed: DataFrame, captures: DataFrame) -> DataFrame:
+def crawl_walk_summary(parsed: DataFrame) -> DataFrame:
     """Per crawl: listing pages captured, pages walked, cards kept and why the walk stopped."""
-    listing = captures.where(F.col("kind") == "listing").groupBy("crawl_id").agg(
+    listing = parsed.where(F.col("kind") == "listing").groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("listing_pages")
     )
     walk = walk_listings(parsed, None).groupBy("crawl_id").agg(
@@ -230,7 +264,7 @@ def crawl_walk_summary(parsed: DataFrame, captures: DataFrame) -> DataFrame:
 def filter_awarded_pages(parsed: DataFrame) -> DataFrame:
     """Listing pages with at least one card and 'awarded' in their text."""
     return parsed.where(
-        (F.col("kind") == "listing") & (F.col("n_cards") > 0) & F.col("mentions_awarded")
+        (F.col("kind") == "listing") & ~F.col("failed") & (F.col("n_cards") > 0) & F.col("mentions_awarded")
     ).select("seq", "crawl_id", "url", F.col("n_cards").cast("long").alias("n_cards"))
 
 
@@ -243,35 +277,16 @@ def _contains_any(col: Column, parts) -> Column:
     return out
 
 
-def classify_captures(captures: DataFrame, parsed: DataFrame, host: str = PORTAL_HOST, domain: str = PORTAL_DOMAIN) -> DataFrame:
+def classify_captures(store: DataFrame) -> DataFrame:
     """The crawler's five checks on every capture."""
-    url = F.col("final_url")
-    html_lower = F.lower(F.col("html"))
-    path = F.regexp_replace(F.substring_index(url, host, -1), "^/+|/+$", "")
-    valid = url.contains(host) & ~path.isin(NON_DETAIL_PATHS) & _contains_any(url, DETAIL_URL_KEYWORDS)
-    login = url.contains("sso." + domain) | (url.contains(domain) & ~url.contains(host))
-    home = url.contains("auth/logout") | (
-        url.contains(domain) & ~url.contains(host) & ~url.contains("fulfilment") & ~url.contains("sso")
-    )
-    flags = captures.select(
-        "seq",
-        F.coalesce(_contains_any(html_lower, BID_CONTENT_MARKERS), F.lit(False)).alias("has_bid_content"),
-        F.coalesce(valid, F.lit(False)).alias("valid_detail_url"),
-        F.coalesce(login, F.lit(False)).alias("login_redirect"),
-        F.coalesce(home, F.lit(False)).alias("home_redirect"),
-    )
-    challenge = parsed.select("seq", F.col("challenge").alias("_challenge"))
-    return flags.join(challenge, "seq", "left").select(
-        "seq", "has_bid_content", "valid_detail_url", "login_redirect", "home_redirect",
-        F.coalesce("_challenge", F.lit(False)).alias("challenge"),
+    return store.select(
+        "seq", "has_bid_content", "valid_detail_url", "login_redirect", "home_redirect", "challenge"
     )
 
 
-def latest_detail_captures(captures: DataFrame, classified: DataFrame) -> DataFrame:
+def latest_detail_captures(store: DataFrame) -> DataFrame:
     """Per detail URL, its capture with the greatest seq, with its flags."""
-    detail = captures.where(F.col("kind") == "detail").select(
-        "seq", "url", (~non_blank(F.col("html"))).alias("failed")
-    ).join(classified, "seq")
+    detail = store.where(F.col("kind") == "detail")
     cap = F.struct("seq", "failed", "has_bid_content", "challenge", "valid_detail_url")
     return detail.groupBy("url").agg(F.max_by(cap, "seq").alias("cap"))
 
@@ -393,7 +408,7 @@ def extract_results(parsed: DataFrame, evaluations: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"),
         F.max(F.when(is_l1, F.struct("row_pos", "vendor_name", "vendor_price"))).alias("_w"),
     )
-    pages = parsed.where(F.col("kind") == "detail").select("seq", "result_date")
+    pages = parsed.where((F.col("kind") == "detail") & ~F.col("failed")).select("seq", "result_date")
     joined = pages.join(per_page, "seq", "left")
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
     return joined.select(
@@ -505,11 +520,9 @@ def extraction_coverage(walk_choices: DataFrame, evaluations: DataFrame) -> Data
 
 # Capture reports ---------------------------------------------------------------------
 
-def crawl_capture_health(captures: DataFrame, classified: DataFrame) -> DataFrame:
+def crawl_capture_health(store: DataFrame) -> DataFrame:
     """Per crawl: pages by kind, failed fetches, bid content, redirects, challenges, fetch span."""
-    c = captures.select("seq", "crawl_id", "kind", "fetched_at", (~non_blank(F.col("html"))).alias("failed"))
-    j = c.join(classified, "seq")
-    return j.groupBy("crawl_id").agg(
+    return store.groupBy("crawl_id").agg(
         F.count(F.lit(1)).alias("captures"),
         F.count_if(F.col("kind") == "listing").alias("listing_pages"),
         F.count_if(F.col("kind") == "detail").alias("detail_pages"),
@@ -534,11 +547,9 @@ def listing_repeats(cards: DataFrame) -> DataFrame:
     return per_id.where(F.col("cards") >= 2)
 
 
-def url_retry_stats(captures: DataFrame, classified: DataFrame) -> DataFrame:
+def url_retry_stats(store: DataFrame) -> DataFrame:
     """Detail URLs fetched twice or more: outcomes and whether the latest fetch is usable."""
-    d = captures.where(F.col("kind") == "detail").select(
-        "seq", "url", (~non_blank(F.col("html"))).alias("failed")
-    ).join(classified, "seq")
+    d = store.where(F.col("kind") == "detail")
     per_url = d.groupBy("url").agg(
         F.count(F.lit(1)).alias("captures"),
         F.count_if("failed").alias("failed"),

@@ -20,14 +20,18 @@ def captures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class Extraction:
-    """The stages of extraction over one captures table, each computed once."""
+    """The stages of extraction over one capture store (see ``pages.capture_store``)."""
 
-    def __init__(self, caps: DataFrame):
-        self.captures = caps
-        self.parsed = materialize(pages.parse_captures(caps))
+    def __init__(self, store: DataFrame):
+        self.parsed = store
+
+    @classmethod
+    def from_captures(cls, caps: DataFrame) -> "Extraction":
+        """Parse and check every capture once, keeping the compact store."""
+        return cls(materialize(pages.capture_store(caps)))
 
     def classified(self) -> DataFrame:
-        return pages.classify_captures(self.captures, self.parsed)
+        return pages.classify_captures(self.parsed)
 
     def evaluations(self) -> DataFrame:
         return pages.extract_evaluations(self.parsed)
@@ -37,7 +41,7 @@ class Extraction:
 
     def walk_choices(self) -> DataFrame:
         cards = pages.walked_cards(self.parsed)
-        latest = pages.latest_detail_captures(self.captures, self.classified())
+        latest = pages.latest_detail_captures(self.parsed)
         choices = pages.choose_captures(cards, latest).select(
             "seq", "card_pos", F.col("result_url").alias("chosen_result_url"), "result_seq", "eval_seq"
         )
@@ -59,7 +63,7 @@ class Extraction:
 
 
 def _extraction(spark: SparkSession, folder: str) -> Extraction:
-    return Extraction(captures(spark, folder))
+    return Extraction.from_captures(captures(spark, folder))
 
 
 def extract_listing_cards(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +98,7 @@ def classify_captures(spark: SparkSession, folder: str) -> DataFrame:
 def choose_captures(spark: SparkSession, folder: str) -> DataFrame:
     ex = _extraction(spark, folder)
     cards = pages.resolve_bid_urls(pages.extract_listing_cards(ex.parsed))
-    latest = pages.latest_detail_captures(ex.captures, ex.classified())
+    latest = pages.latest_detail_captures(ex.parsed)
     return pages.choose_captures(cards, latest)
 
 
@@ -150,7 +154,7 @@ def crawl_to_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def crawl_capture_health(spark: SparkSession, folder: str) -> DataFrame:
     ex = _extraction(spark, folder)
-    return pages.crawl_capture_health(ex.captures, ex.classified())
+    return pages.crawl_capture_health(ex.parsed)
 
 
 def listing_repeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,9 +163,9 @@ def listing_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_retry_stats(spark: SparkSession, folder: str) -> DataFrame:
     ex = _extraction(spark, folder)
-    return pages.url_retry_stats(ex.captures, ex.classified())
+    return pages.url_retry_stats(ex.parsed)
 
 
 def crawl_walk_summary(spark: SparkSession, folder: str) -> DataFrame:
     ex = _extraction(spark, folder)
-    return pages.crawl_walk_summary(ex.parsed, ex.captures)
+    return pages.crawl_walk_summary(ex.parsed)
