@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderlens.operators.skew import _null_safe_join, shuffle_partitions
+from tenderlens.operators.skew import null_safe_join, shuffle_partitions
 
 _BUCKET = "__bucket"
 
@@ -33,11 +33,11 @@ def with_order_buckets(
     splits = [i / partitions for i in range(1, partitions)]
     with_value = df.withColumn("__order_value", order_value)
     bounds = (
-        _null_safe_join(with_value, F.broadcast(hot.select(*keys)), keys, "left_semi")
+        null_safe_join(with_value, F.broadcast(hot.select(*keys)), keys, "left_semi")
         .groupBy(*keys)
         .agg(F.percentile_approx("__order_value", splits or [0.5], accuracy).alias("__bounds"))
     )
-    marked = _null_safe_join(with_value, F.broadcast(bounds), keys, "left")
+    marked = null_safe_join(with_value, F.broadcast(bounds), keys, "left")
     bucket = F.when(F.col("__bounds").isNull(), F.lit(0)).otherwise(
         F.size(F.filter(F.array_distinct("__bounds"), lambda b: b <= F.col("__order_value")))
     )
@@ -64,7 +64,7 @@ def previous_row(
     )
     wb = Window.partitionBy(*keys).orderBy(_BUCKET)
     edges = last.withColumn("__edge", F.lag("__last").over(wb)).drop("__last")
-    stitched = _null_safe_join(inner, edges, keys + [_BUCKET], "left")
+    stitched = null_safe_join(inner, edges, keys + [_BUCKET], "left")
     prev = F.coalesce(F.col("__prev"), F.col("__edge"))
     out = stitched.withColumn("__has_prev", prev.isNotNull())
     out = out.withColumns({prefix + v: prev[v] for v in values})
@@ -85,5 +85,5 @@ def running_sum(
     offsets = totals.withColumn("__offset", F.coalesce(F.sum("__bucket_sum").over(wb), F.lit(0))).drop(
         "__bucket_sum"
     )
-    stitched = _null_safe_join(inner, offsets, keys + [_BUCKET], "left")
+    stitched = null_safe_join(inner, offsets, keys + [_BUCKET], "left")
     return stitched.withColumn(out, F.col("__inner") + F.col("__offset")).drop("__inner", "__offset", _BUCKET)

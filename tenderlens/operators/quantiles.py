@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderlens.operators.skew import join_group_stats
+from tenderlens.operators.skew import null_safe_join, join_group_stats
 
 DEFAULT_ACCURACY = 100_000
 
@@ -56,7 +56,7 @@ def exact_median(
         .agg(F.count(F.lit(1)).alias("__c"))
         .withColumn("__cum", F.sum("__c").over(window))
     )
-    ranked = candidates.join(below, group, "inner")
+    ranked = null_safe_join(candidates, below, group, "inner")
     start = F.col("__below") + F.col("__cum") - F.col("__c")
     end = F.col("__below") + F.col("__cum")
     lower_rank = F.floor((F.col("__n") - 1) / 2)

@@ -61,7 +61,7 @@ def hot_groups(stats: DataFrame, keys: Sequence[str], count_col: str, partitions
     )
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renamed = right
     for k in keys:
         renamed = renamed.withColumnRenamed(k, "__r_" + k)
@@ -88,13 +88,13 @@ def join_group_stats(
     stats = materialize(stats)
     hot = F.broadcast(hot_groups(stats, keys, count_col, partitions))
 
-    salted_rows = _null_safe_join(rows, hot, keys, "left").withColumn(
+    salted_rows = null_safe_join(rows, hot, keys, "left").withColumn(
         _SALT,
         F.when(F.col(_SALTS).isNull(), F.lit(0)).otherwise(
             F.pmod(F.xxhash64(*salt_by), F.col(_SALTS).cast("long")).cast("int")
         ),
     ).drop(_SALTS)
-    salted_stats = _null_safe_join(stats, hot, keys, "left").withColumn(
+    salted_stats = null_safe_join(stats, hot, keys, "left").withColumn(
         _SALT,
         F.explode(
             F.when(F.col(_SALTS).isNull(), F.array(F.lit(0))).otherwise(
@@ -102,4 +102,4 @@ def join_group_stats(
             )
         ),
     ).drop(_SALTS)
-    return _null_safe_join(salted_rows, salted_stats, keys + [_SALT], "left").drop(_SALT)
+    return null_safe_join(salted_rows, salted_stats, keys + [_SALT], "left").drop(_SALT)
