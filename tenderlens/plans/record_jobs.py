@@ -318,3 +318,8 @@ def approx_gap_median_by_category(spark: SparkSession, folder: str) -> DataFrame
     return analytics.approx_gap_median_by_category(
         processed_read_back(spark, folder, "approx_gap_median_by_category")
     )
+
+
+def vendor_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor spellings grouped into candidate firms beyond name normalisation."""
+    return analytics.vendor_entity_resolution(flat_rows(spark, folder))
