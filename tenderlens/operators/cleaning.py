@@ -102,3 +102,10 @@ __all__ = [
     "clean_prices", "normalize_names", "flag_complete", "fill_missing",
     "flag_duplicates", "clean_flat", "clean_bids", "COUNT_COLUMNS",
 ]
+
+
+def flag_complete_sql() -> str:
+    """Reference SQL (DuckDB) for completeness over a ``tender_records`` view."""
+    from pathlib import Path
+
+    return Path(__file__).with_name("flag_complete.sql").read_text(encoding="utf-8")

@@ -52,3 +52,10 @@ def flatten_bids(records: DataFrame, keys: Sequence[str] = ("rec_seq",)) -> Data
     for f in EVALUATION_FLAT:
         cols.append(F.when(placeholder, F.lit("")).otherwise(ev[f]).alias(f))
     return exploded.select(*cols)
+
+
+def flatten_bids_sql() -> str:
+    """Reference SQL (DuckDB) for :func:`flatten_bids` over a ``tender_records`` view."""
+    from pathlib import Path
+
+    return (Path(__file__).with_name("flatten_bids.sql")).read_text(encoding="utf-8")
