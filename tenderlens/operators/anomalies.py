@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlens.operators.cleaning import clean_flat, pair_counts
-from tenderlens.operators.skew import join_group_stats, materialize
+from tenderlens.operators.skew import join_group_stats, materialize, spread_for_cpu
 from tenderlens.schemas import ANOMALY_FLAGS, CLEANED_COLUMNS
 
 DEFAULT_GAP_THRESHOLD = 0.5
@@ -156,7 +156,7 @@ def process_flat(
     """Flat rows to processed rows: clean, then flag duplicates and anomalies."""
     row_key = list(row_key)
     # Read three times (pair counts, price levels, the final join): clean once.
-    return process_cleaned(materialize(clean_flat(flat, row_key)), row_key, threshold)
+    return process_cleaned(materialize(clean_flat(spread_for_cpu(flat), row_key)), row_key, threshold)
 
 
 def process_cleaned(

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tenderlens.functions import html_pages
 from tenderlens.functions.text import strip_unicode
 from tenderlens.operators.ordered import running_sum
-from tenderlens.operators.skew import join_group_stats
+from tenderlens.operators.skew import join_group_stats, spread_for_cpu
 
 # The page parser is plain Python; ship it with each task so executors need not
 # have this package installed.
@@ -88,7 +88,7 @@ def parse_captures(captures: DataFrame) -> DataFrame:
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    pages = captures.where(non_blank(F.col("html"))).select("seq", "crawl_id", "kind", "url", "html")
+    pages = spread_for_cpu(captures.where(non_blank(F.col("html"))).select("seq", "crawl_id", "kind", "url", "html"))
     parse = functools.partial(
         html_pages.parse_arrow_batches,
         schema=to_arrow_schema(PARSED_SCHEMA),

@@ -37,6 +37,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy per-row work, but only when the
+    scan yields fewer partitions than the cluster has cores (a few large files
+    that cannot be split). With many input splits the plan is left as it is, so
+    large inputs pay no extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
     try:
