@@ -179,8 +179,12 @@ def process_cleaned(
         F.max("vendor_name").alias("_vmax"),
     )
     bids = vendors.join(lowest_two_prices(cleaned), "bid_id", "left")
-    pair_stats = join_group_stats(pairs, bids, ["bid_id"], "_bid_pairs", ["vendor_name"]).drop("_bid_pairs")
-    joined = join_group_stats(cleaned, pair_stats, ["bid_id", "vendor_name"], "_pair_rows", row_key)
+    pair_stats = materialize(
+        join_group_stats(pairs, bids, ["bid_id"], "_bid_pairs", ["vendor_name"], materialize_stats=False)
+    ).drop("_bid_pairs")
+    joined = join_group_stats(
+        cleaned, pair_stats, ["bid_id", "vendor_name"], "_pair_rows", row_key, materialize_stats=False
+    )
     out = joined.withColumns(
         {
             "is_duplicate": F.col("_pair_rows") > 1,

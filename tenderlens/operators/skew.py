@@ -87,6 +87,7 @@ def join_group_stats(
     keys: Sequence[str],
     count_col: str,
     salt_by: Sequence[str | Column],
+    materialize_stats: bool = True,
 ) -> DataFrame:
     """Left-join ``stats`` (one row per key, with ``count_col`` = rows per key) onto ``rows``.
 
@@ -96,7 +97,7 @@ def join_group_stats(
     """
     keys = list(keys)
     partitions = shuffle_partitions(rows)
-    stats = materialize(stats)
+    stats = materialize(stats) if materialize_stats else stats
     hot = F.broadcast(hot_groups(stats, keys, count_col, partitions))
 
     salted_rows = null_safe_join(rows, hot, keys, "left").withColumn(
