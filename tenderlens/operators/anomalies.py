@@ -67,7 +67,7 @@ def _bid_stats(df: DataFrame, need_vendors: bool, need_prices: bool) -> DataFram
     return stats
 
 
-def _winner_not_lowest(threshold_unused=None) -> Column:
+def _winner_not_lowest() -> Column:
     wp = F.col("winner_price")
     return F.coalesce(
         F.col("bid_id").isNotNull() & F.col("l1").isNotNull() & positive(wp) & (wp > F.col("l1")),

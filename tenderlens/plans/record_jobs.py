@@ -8,7 +8,6 @@ inside the session's shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tenderlens.operators import analytics, anomalies, cleaning, insights
 from tenderlens.operators.records import flatten_bids as flatten

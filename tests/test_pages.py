@@ -124,6 +124,7 @@ def test_classification(ex):
 
 
 def test_vendor_tables(ex):
+    # Text fragments are stripped and joined with no separator: "<b>Gamma</b> Inc" reads "GammaInc".
     t = {r.seq: r for r in pages.locate_vendor_tables(ex.parsed).collect()}
     assert (t[4].panel, t[4].name_col, t[4].price_col, t[4].rank_col, t[4].status_col) == ("collapseThree", 1, 2, 3, 4)
     assert (t[6].panel, t[6].name_col, t[6].price_col, t[6].rank_col) == ("header", 1, None, 2)
