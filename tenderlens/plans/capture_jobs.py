@@ -24,6 +24,7 @@ class Extraction:
 
     def __init__(self, store: DataFrame):
         self.parsed = store
+        self._walk_choices = None
 
     @classmethod
     def from_captures(cls, caps: DataFrame) -> "Extraction":
@@ -40,6 +41,13 @@ class Extraction:
         return pages.extract_results(self.parsed, self.evaluations())
 
     def walk_choices(self) -> DataFrame:
+        """Walked cards with their chosen captures; computed once (several later
+        steps read it) and kept as an intermediate table."""
+        if self._walk_choices is None:
+            self._walk_choices = materialize(self._choose())
+        return self._walk_choices
+
+    def _choose(self) -> DataFrame:
         cards = pages.walked_cards(self.parsed)
         latest = pages.latest_detail_captures(self.parsed)
         choices = pages.choose_captures(cards, latest).select(
