@@ -28,3 +28,33 @@ def test_flag_complete_matches_sql(spark, data_dir, scale):
     flat = flatten_bids(read_table(spark, folder, "tender_records"))
     got = sorted(tuple(r) for r in clean_flat(flat).select("rec_seq", "pos", "is_complete").collect())
     assert got == want
+
+
+def _validate_both(spark, con, lines_df):
+    from tenderlens.sources.raw_json import validate_raw_files, validate_raw_files_sql
+
+    want = sorted(tuple(r) for r in con.sql(validate_raw_files_sql()).fetchall())
+    got = sorted(tuple(r) for r in validate_raw_files(lines_df).collect())
+    return got, want
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01", "sf0.1"])
+def test_validate_raw_files_matches_sql(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    con = duckdb.connect()
+    con.sql(f"CREATE VIEW record_lines AS SELECT * FROM '{folder}/record_lines.parquet'")
+    got, want = _validate_both(spark, con, read_table(spark, folder, "record_lines"))
+    assert got == want
+
+
+def test_validate_edge_lines_matches_sql(spark):
+    import pandas as pd
+
+    from tests.test_raw_files import EDGE_LINES
+
+    rows = [(i, f, line) for i, (f, line) in enumerate(EDGE_LINES)]
+    con = duckdb.connect()
+    frame = pd.DataFrame(rows, columns=["line_id", "file_name", "line"])
+    con.register("record_lines", frame)
+    got, want = _validate_both(spark, con, spark.createDataFrame(rows, "line_id long, file_name string, line string"))
+    assert got == want
