@@ -30,11 +30,11 @@ def exact_median(
     """Median of ``value`` per group of ``keys``: the mean of the two middle values
     for an even count. Nulls are ignored; groups without values give no row."""
     keys = list(keys)
-    group = keys or ["__all"]
-    v = F.col(value)
-    base = values.where(v.isNotNull()).select(*(keys or [F.lit(0).alias("__all")]), value)
     if not keys:
-        base = base.select(*group, value)
+        return _overall_median(values, value, accuracy, out)
+    group = keys
+    v = F.col(value)
+    base = values.where(v.isNotNull()).select(*keys, value)
     margin = 4.0 / accuracy
     bounds = (
         base.groupBy(*group)
@@ -65,5 +65,34 @@ def exact_median(
         F.min(F.when((lower_rank >= start) & (lower_rank < end), v)).alias("__m1"),
         F.min(F.when((upper_rank >= start) & (upper_rank < end), v)).alias("__m2"),
     )
-    result = picked.select(*group, ((F.col("__m1") + F.col("__m2")) / 2).alias(out))
-    return result.drop("__all") if not keys else result
+    return picked.select(*group, ((F.col("__m1") + F.col("__m2")) / 2).alias(out))
+
+
+def _overall_median(values: DataFrame, value: str, accuracy: int, out: str) -> DataFrame:
+    """The median over all values: the bracket and counts are scalar subqueries."""
+    v = F.col(value)
+    base = values.where(v.isNotNull()).select(value)
+    margin = 4.0 / accuracy
+    bounds = base.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx(v, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("b"),
+    )
+    n = bounds.select("n").scalar()
+    lo = bounds.select(F.col("b")[0]).scalar()
+    hi = bounds.select(F.col("b")[1]).scalar()
+    below = base.agg(F.count_if(v < lo)).scalar()
+    window = Window.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    candidates = (
+        base.where((v >= lo) & (v <= hi))
+        .groupBy(value)
+        .agg(F.count(F.lit(1)).alias("__c"))
+        .withColumn("__cum", F.sum("__c").over(window))
+    )
+    start = below + F.col("__cum") - F.col("__c")
+    end = below + F.col("__cum")
+    lower_rank, upper_rank = F.floor((n - 1) / 2), F.floor(n / 2)
+    picked = candidates.agg(
+        F.min(F.when((lower_rank >= start) & (lower_rank < end), v)).alias("__m1"),
+        F.min(F.when((upper_rank >= start) & (upper_rank < end), v)).alias("__m2"),
+    )
+    return picked.where(F.col("__m1").isNotNull()).select(((F.col("__m1") + F.col("__m2")) / 2).alias(out))
