@@ -1,8 +1,8 @@
 """Where jobs write their outputs: a fresh folder under the cluster's shared folder.
 
 The shared folder is the session's checkpoint folder (``spark.checkpoint.dir``),
-which every executor can reach. When a session has none, as in local runs, one is
-created under the local temporary folder and set on the session.
+which every executor can reach. A local session without one gets a new folder
+under the local temporary folder; on a cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -20,6 +20,11 @@ def shared_folder(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(
+            "Set spark.checkpoint.dir to a folder every executor can reach; "
+            "tenderlens writes its intermediate and output tables there."
+        )
     folder = tempfile.mkdtemp(prefix="tenderlens-")
     spark.sparkContext.setCheckpointDir(folder)
     return (spark.sparkContext.getCheckpointDir() or folder).rstrip("/")
