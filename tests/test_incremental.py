@@ -21,3 +21,18 @@ def test_records_stop_and_resume(spark, data_dir, tmp_path):
     assert done.result().exceptAll(want).count() == 0
     totals = {r.anomaly: r.flagged_rows for r in done.totals_result().collect()}
     assert totals["anomaly_single_bidder"] == want.where("anomaly_single_bidder").count()
+
+
+def test_captures_stop_and_resume(spark, data_dir, tmp_path):
+    from tenderlens.plans.capture_jobs import Extraction
+    from tenderlens.streaming.captures import extract_in_batches
+
+    caps = read_table(spark, f"{data_dir}/sf0.001", "captures")
+    root = str(tmp_path / "state")
+    assert extract_in_batches(spark, caps, root, batches=3, stop_after=1).committed() == {0}
+    done = extract_in_batches(spark, caps, root, batches=3)
+    assert done.committed() == {0, 1, 2}
+    got = done.result()
+    want = Extraction.from_captures(caps).records().select(*got.columns)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
