@@ -36,3 +36,23 @@ def test_captures_stop_and_resume(spark, data_dir, tmp_path):
     want = Extraction.from_captures(caps).records().select(*got.columns)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_hourly_health_stream_equals_batch_counts(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tenderlens.operators import pages
+    from tenderlens.streaming.captures import stream_capture_health
+
+    caps = read_table(spark, f"{data_dir}/sf0.001", "captures")
+    arrivals = str(tmp_path / "arrivals")
+    for lo, hi in ((0, 300), (300, 600), (600, 10**12)):
+        caps.where((F.col("seq") >= lo) & (F.col("seq") < hi)).coalesce(1).write.mode("append").parquet(arrivals)
+    stream = spark.readStream.schema(caps.schema).option("maxFilesPerTrigger", 1).parquet(arrivals)
+    got = stream_capture_health(spark, stream, str(tmp_path / "health")).result()
+    store = pages.capture_store(caps)
+    want = store.groupBy("crawl_id", F.window("fetched_at", "1 hour").start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("captures"), F.count_if("failed").alias("failed"),
+        F.count_if("challenge").alias("challenges"), F.count_if("login_redirect").alias("login_redirects"),
+    ).select(*got.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
