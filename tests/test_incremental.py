@@ -56,3 +56,25 @@ def test_hourly_health_stream_equals_batch_counts(spark, data_dir, tmp_path):
         F.count_if("challenge").alias("challenges"), F.count_if("login_redirect").alias("login_redirects"),
     ).select(*got.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_record_stream_equals_one_run(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tenderlens.streaming.records import stream_records
+
+    recs = read_table(spark, f"{data_dir}/sf0.001", "tender_records")
+    lo, hi = recs.agg(F.min("rec_seq"), F.max("rec_seq")).first()
+    arrivals = str(tmp_path / "arrivals")
+    step = (hi - lo) // 3 + 1
+    for start in range(lo, hi + 1, step):
+        recs.where((F.col("rec_seq") >= start) & (F.col("rec_seq") < start + step)).coalesce(1).write.mode(
+            "append"
+        ).parquet(arrivals)
+    stream = spark.readStream.schema(recs.schema).option("maxFilesPerTrigger", 1).parquet(arrivals)
+    proc = stream_records(spark, stream, str(tmp_path / "state"))
+    got = proc.result()
+    want = processed_rows(recs).select(*got.columns)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert len(proc.committed()) == 3
