@@ -144,6 +144,16 @@ def predicted_language(text: str | Column, trees: dict[str, Tree]) -> Column:
     return predict(text)
 
 
+def keep_known_languages(documents: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``documents`` (text, lang, ...) whose language can be told.
+
+    Learned from the rows' own labels. Rejected are texts without a letter, and those
+    that another language would code almost as well.
+    """
+    found = predicted_language("text", train(documents))
+    return documents.where((found["lang"] != UNDETERMINED) & (found["score"] >= least))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from four fifths of the labelled ones.
 

@@ -19,7 +19,6 @@ the base rule works. Repeated rows are each judged; other columns are left alone
 from __future__ import annotations
 
 import math
-import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -157,16 +156,29 @@ def passes(chosen: dict[str | None, dict[str, int]]) -> Column:
     return ~F.coalesce(fails, F.lit(False))
 
 
-def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The counts and verdict of every row of ``documents`` (doc_id, text, lang)."""
-    measured = materialize(
+def measured_documents(documents: DataFrame) -> DataFrame:
+    """doc_id, stratum, the counts and the base rule's verdict of each document."""
+    return (
         documents.select("doc_id", F.col("lang").alias("stratum"), text_counts("text").alias("c"))
         .select("doc_id", "stratum", "c.*")
         .withColumn("base_failed", base_failed())
     )
+
+
+def judge_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The counts and verdict of every row of ``documents`` (doc_id, text, lang)."""
+    measured = materialize(measured_documents(documents))
     return measured.withColumn("kept", ~F.col("base_failed") & passes(cutoffs(measured, labels)))
 
 
+def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that pass, with all their columns."""
+    chosen = cutoffs(measured_documents(documents), labels)
+    own = F.struct(*documents.columns).alias("own")
+    rows = documents.select(own, F.col("lang").alias("stratum"), text_counts("text").alias("c"))
+    return rows.select("own", "stratum", "c.*").where(~base_failed() & passes(chosen)).select("own.*")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict for every document, with cutoffs vouched for by the quality labels."""
     judged = judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

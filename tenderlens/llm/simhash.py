@@ -138,7 +138,7 @@ def one_of_each_group(documents: DataFrame, shingle: int = 3, distance: int = 3)
     its columns. Rows that share that doc_id stay together, and so do rows without one."""
     groups = near_duplicate_groups(documents, shingle, distance)
     dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti")
+    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -49,6 +50,7 @@ def once_per_worker(key, make: Callable):
         while len(_held) >= 3:
             del _held[next(iter(_held))]
         _held[key] = make()
+        gc.freeze()  # it stays, so the garbage collector need not look at it again
     return _held[key]
 
 
