@@ -20,7 +20,7 @@ import os
 import uuid
 from base64 import b64decode
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -184,8 +184,9 @@ class Encoder(dict):
         super().__init__()
         self.transducer, self.pieces, self.held = Transducer(ranks), regex.compile(SPLIT).findall, 0
 
-    def __missing__(self, piece: str) -> list[int]:
+    def __missing__(self, piece: str) -> bytes:
         ids = self.transducer.encode(piece.encode())
+        ids = pack_ids(f"={len(ids)}i", *ids)
         if self.held > MOST_BYTES:
             self.clear()
             self.held = 0
@@ -194,7 +195,7 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, self.pieces(text))), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, self.pieces(text))), np.int32)
 
 
 def decode_stream(ids: Iterable[np.ndarray], tokens: list[bytes]) -> Iterator[str]:

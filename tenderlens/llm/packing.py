@@ -72,16 +72,21 @@ class WordIds:
         if self.held > self.max_bytes:
             self.known, self.parts, self.held = {}, {}, 0
         split = [text.split() for text in texts]
-        new = {word: self.cut(word.decode()) for word in set().union(*split).difference(self.known)}
-        parts = list({part for cut in new.values() for part in cut}.difference(self.parts))
+        found = [list(map(self.known.get, words)) for words in split]
+        lacking = [at for at, ids in enumerate(found) if None in ids]
+        new = {word for at in lacking for word, ids in zip(split[at], found[at]) if ids is None}
+        cuts = {word: self.cut(word.decode()) for word in new}
+        parts = list({part for cut in cuts.values() for part in cut}.difference(self.parts))
         for part, encoding in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
             ids = encoding.ids
             self.parts[part] = pack_ids(f"<{len(ids)}I", *ids)
             self.held += len(part)
-        for word, cut in new.items():
+        for word, cut in cuts.items():
             self.known[word] = b"".join(map(self.parts.__getitem__, cut))
             self.held += len(word)
-        return (b"".join(map(self.known.__getitem__, words)) for words in split)
+        for at in lacking:
+            found[at] = [self.known[word] if ids is None else ids for word, ids in zip(split[at], found[at])]
+        return map(b"".join, found)
 
     @staticmethod
     def cut(word: str) -> list[str]:
