@@ -29,7 +29,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.llm.word_table import once_per_worker, shared_file
+from tenderlens.llm.word_table import no_cycles, once_per_worker, shared_file
 from tenderlens.sources.tables import read_table
 
 #: The published split pattern of the rank files; merges never cross a match.
@@ -219,7 +219,8 @@ def encoded(text: str | Column, ranks: Broadcast) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         encoder = once_per_worker(key, lambda: Encoder(parse_ranks(ranks.value)))
-        ids = [encoder.encode(t or "") for t in texts.to_pylist()]
+        with no_cycles():
+            ids = [encoder.encode(t or "") for t in texts.to_pylist()]
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
 

@@ -30,13 +30,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tenderlens.llm.word_table import once_per_worker, shared_file
+from tenderlens.llm.word_table import no_cycles, once_per_worker, shared_file
 from tenderlens.sources.tables import read_table
 
 SEQUENCE = 2048
 END = 1
 #: rests that wait in a partition before sequences are filled from them
-WAITING = 4096
+WAITING = 1024
 ID_BYTES = 4
 #: bytes of text whose new words are encoded together
 TOGETHER = 1_000_000
@@ -52,8 +52,9 @@ class WordIds:
     of many texts at once.
     """
 
-    def __init__(self, tokenizer: Tokenizer, max_bytes: int = 10_000_000):
-        self.tokenizer, self.max_bytes, self.held = tokenizer, max_bytes, 0
+    def __init__(self, tokenizer: Tokenizer, max_bytes: int = 12_000_000):
+        self.tokenizer, self.max_bytes = tokenizer, max_bytes
+        self.held_words = self.held_parts = 0
         self.known: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
@@ -68,9 +69,12 @@ class WordIds:
                 block, size = [], 0
         yield from self._encode(block)
 
+    @no_cycles()
     def _encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        if self.held > self.max_bytes:
-            self.known, self.parts, self.held = {}, {}, 0
+        if self.held_words > self.max_bytes:
+            self.known, self.held_words = {}, 0
+        if self.held_parts > self.max_bytes:
+            self.parts, self.held_parts = {}, 0
         split = [text.split() for text in texts]
         found = [list(map(self.known.get, words)) for words in split]
         lacking = [at for at, ids in enumerate(found) if None in ids]
@@ -80,10 +84,10 @@ class WordIds:
         for part, encoding in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
             ids = encoding.ids
             self.parts[part] = pack_ids(f"<{len(ids)}I", *ids)
-            self.held += len(part)
+            self.held_parts += len(part)
         for word, cut in cuts.items():
             self.known[word] = b"".join(map(self.parts.__getitem__, cut))
-            self.held += len(word)
+            self.held_words += len(word)
         for at in lacking:
             found[at] = [self.known[word] if ids is None else ids for word, ids in zip(split[at], found[at])]
         return map(b"".join, found)
@@ -92,17 +96,19 @@ class WordIds:
     def cut(word: str) -> list[str]:
         """The parts of a word that the tokenizer encodes one by one. Words beyond Latin
         letters, which it may compose anew, and special tokens are left whole."""
+        if word.isascii() and word.isalpha():
+            return [word.lower()]
         return PARTS(word.lower()) if LATIN(word) and "<|" not in word else [word]
 
 
-def closest_fill(waiting: dict[int, int], room: int) -> dict[int, int]:
+def closest_fill(waiting: dict[int, list], room: int) -> dict[int, int]:
     """How many of each waiting length to take for the largest sum within ``room``."""
     within = (1 << (room + 1)) - 1
     reachable, steps = 1, []
     for length in sorted(waiting, reverse=True):
         if length > room:
             continue
-        before, copies = reachable, waiting[length]
+        before, copies = reachable, len(waiting[length])
         block = 1
         while copies:
             block = min(block, copies)
@@ -157,7 +163,7 @@ class Packer:
         if longest:
             pieces.append(self.take(longest))
             room -= longest
-        for length, n in closest_fill({n: len(p) for n, p in self.waiting.items()}, room).items():
+        for length, n in closest_fill(self.waiting, room).items():
             pieces += [self.take(length) for _ in range(n)]
             room -= n * length
         if room and self.waiting:

@@ -109,7 +109,8 @@ def _window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated(rows: DataFrame, hash_column: str) -> DataFrame:
     """The rows whose hash occurs more than once."""
-    again = rows.groupBy(hash_column).count().where("count > 1").select(hash_column)
+    # Written first, so that the join can split a hash that a large share of the rows has.
+    again = materialize(rows.groupBy(hash_column).count().where("count > 1").select(hash_column))
     return materialize(rows.join(again, hash_column, "left_semi"))
 
 

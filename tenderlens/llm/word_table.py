@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import gc
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -41,6 +42,16 @@ class WordTable(dict):
         return self.rows[at]
 
 
+@contextmanager
+def no_cycles() -> Iterator[None]:
+    """Rests the garbage collector over code that makes many objects but no cycles."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
+
+
 _held: dict = {}
 
 
