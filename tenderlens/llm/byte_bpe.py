@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import codecs
 import os
-import uuid
 from base64 import b64decode
 from collections.abc import Iterable, Iterator
 from struct import pack as pack_ids
@@ -182,6 +181,7 @@ class Encoder(dict):
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
+        self.tokens = list(ranks)
         self.transducer, self.pieces, self.held = Transducer(ranks), regex.compile(SPLIT).findall, 0
 
     def __missing__(self, piece: str) -> bytes:
@@ -214,11 +214,9 @@ def _arrays(lists: pa.Array) -> Iterator[np.ndarray]:
 
 def encoded(text: str | Column, ranks: Broadcast) -> Column:
     """The token ids of each text. ``ranks``: a rank file shared with the workers."""
-    key = "encoder", uuid.uuid4()
-
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = once_per_worker(key, lambda: Encoder(parse_ranks(ranks.value)))
+        encoder = once_per_worker(ranks.value, lambda: Encoder(parse_ranks(ranks.value)))
         with no_cycles():
             ids = [encoder.encode(t or "") for t in texts.to_pylist()]
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
@@ -230,11 +228,9 @@ def encoded(text: str | Column, ranks: Broadcast) -> Column:
 
 def decoded(ids: str | Column, ranks: Broadcast, block: int = 4096) -> Column:
     """The text of each list of token ids, decoded in blocks."""
-    key = "tokens", uuid.uuid4()
-
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        tokens = once_per_worker(key, lambda: list(parse_ranks(ranks.value)))
+        tokens = once_per_worker(ranks.value, lambda: Encoder(parse_ranks(ranks.value))).tokens
         blocks = ((a[i : i + block] for i in range(0, len(a), block)) for a in _arrays(lists))
         return pa.array(["".join(decode_stream(b, tokens)) for b in blocks], pa.string())
 

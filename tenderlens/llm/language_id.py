@@ -101,22 +101,21 @@ class LanguageScorer:
 
     def __init__(self, trees: dict[str, Tree]):
         self.langs, self.trees = list(trees), list(trees.values())
-        self.windows: dict[bytes, np.ndarray] = {}
+        self.windows: dict[bytes, tuple[float, ...]] = {}
         self.words = WordTable(self.word_bits, max(1, len(trees)), np.float32)
 
-    def word_bits(self, word: bytes) -> np.ndarray:
-        coded = b" " + word + b" "
-        total = np.zeros(len(self.trees))
+    def word_bits(self, word: bytes) -> list[float]:
+        coded, found = b" " + word + b" ", []
         if len(self.windows) > 500_000:
             self.windows.clear()
-        for at in range(1, len(coded)):
-            window = coded[max(0, at - ORDER) : at + 1]
+        for end in range(2, len(coded) + 1):
+            window = coded[end - ORDER - 1 if end > ORDER else 0 : end]
             bits = self.windows.get(window)
             if bits is None:
-                bits = np.array([code_length(t, window[:-1], window[-1]) for t in self.trees])
+                bits = tuple(float(code_length(t, window[:-1], window[-1])) for t in self.trees)
                 self.windows[window] = bits
-            total += bits
-        return total
+            found.append(bits)
+        return list(map(sum, zip(*found))) or [0.0]
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language, and its posterior probability when all are equally likely."""

@@ -49,6 +49,11 @@ DISCOUNT = 0.75
 FIRST_WORDS, FIRST_ROUNDS = 10_000, 3
 
 
+def spelled(char: str) -> tuple[str, ...]:
+    """The byte pieces of a character that is no piece itself."""
+    return tuple(f"<0x{byte:02X}>" for byte in char.encode())
+
+
 class Lattice:
     """Log probabilities of words under a piece vocabulary (natural logarithm)."""
 
@@ -63,18 +68,24 @@ class Lattice:
             p = self.pieces.get(text[start:end])
             if p is not None:
                 found.append((start, (text[start:end],), p))
-        if not found or found[-1][0] != end - 1:
-            spelled = tuple(f"<0x{byte:02X}>" for byte in text[end - 1].encode())
-            found.append((end - 1, spelled, sum(map(self.pieces.__getitem__, spelled))))
+        if text[end - 1] not in self.pieces:
+            letters = spelled(text[end - 1])
+            found.append((end - 1, letters, sum(map(self.pieces.__getitem__, letters))))
         return found
 
     def forward(self, text: str) -> list[float]:
         """The log probability of each prefix of ``text``."""
-        reach = [0.0]
+        known, longest, exp, reach = self.pieces.get, self.longest, math.exp, [0.0]
         for end in range(1, len(text) + 1):
-            ways = [reach[start] + p for start, _, p in self.edges(text, end)]
+            ways = [
+                reach[start] + p
+                for start in range(end - longest if end > longest else 0, end)
+                if (p := known(text[start:end])) is not None
+            ]
+            if text[end - 1] not in self.pieces:
+                ways.append(reach[end - 1] + sum(map(self.pieces.__getitem__, spelled(text[end - 1]))))
             best = max(ways)
-            reach.append(best if len(ways) == 1 else best + math.log(sum([math.exp(w - best) for w in ways])))
+            reach.append(best if len(ways) == 1 else best + math.log(sum([exp(way - best) for way in ways])))
         return reach
 
     def log_probability(self, word: str) -> float:

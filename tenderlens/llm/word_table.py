@@ -19,7 +19,7 @@ class WordTable(dict):
     which bounds its memory on any corpus.
     """
 
-    def __init__(self, measure: Callable, width: int, dtype=np.float64, max_bytes: int = 3_000_000):
+    def __init__(self, measure: Callable, width: int, dtype=np.float64, max_bytes: int = 7_000_000):
         super().__init__()
         self.measure, self.max_bytes, self.held = measure, max_bytes, 0
         self.rows = np.empty((1024, width), dtype)
@@ -56,10 +56,9 @@ _held: dict = {}
 
 
 def once_per_worker(key, make: Callable):
-    """What ``make()`` returned for ``key``; a worker process keeps the latest few."""
+    """What ``make()`` returned for ``key``; a worker process keeps the latest only."""
     if key not in _held:
-        while len(_held) >= 3:
-            del _held[next(iter(_held))]
+        _held.clear()
         _held[key] = make()
         gc.freeze()  # it stays, so the garbage collector need not look at it again
     return _held[key]
