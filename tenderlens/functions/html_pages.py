@@ -10,6 +10,7 @@ Spark column expressions.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 VOID = {
@@ -22,6 +23,10 @@ BLOCK = {
     "header", "hr", "html", "li", "main", "nav", "ol", "p", "pre", "section",
     "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
+#: End tags that may close an open table cell.
+TABLE_PARTS = {"td", "th", "tr", "tbody", "thead", "tfoot", "table"}
+#: Start tags that end an open paragraph.
+CLOSES_PARAGRAPH = BLOCK - TABLE_PARTS - {"body", "html"}
 SKIP_TEXT = {"script", "style", "head", "title", "template"}
 
 
@@ -76,8 +81,10 @@ class _TreeBuilder(HTMLParser):
                 self._open("tbody", {})
         elif tag in ("tbody", "thead", "tfoot"):
             self._close_to({"tbody", "thead", "tfoot"}, stop=("table",))
-        elif tag == "li":
-            self._close_to({"li"}, stop=("ul", "ol"))
+        elif tag in CLOSES_PARAGRAPH:
+            self._close_to({"p"}, stop=("td", "th", "table", "button"))
+            if tag == "li":
+                self._close_to({"li"}, stop=("ul", "ol"))
         self._open(tag, attrs)
 
     def handle_startendtag(self, tag, attrs):
@@ -87,10 +94,14 @@ class _TreeBuilder(HTMLParser):
             self.stack.pop()
 
     def handle_endtag(self, tag):
+        """Closes the open element of that name; one outside the current cell stays open,
+        unless it is part of the table itself."""
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
                 del self.stack[i:]
                 return
+            if self.stack[i].tag in ("td", "th") and tag not in TABLE_PARTS:
+                return
 
     def handle_data(self, data):
         self.stack[-1].children.append(data)
@@ -126,11 +137,14 @@ def find_all(node: Node, tag=None, cls=None):
 
 
 def _strings(node: Node):
-    for c in node.children:
+    """Text fragments in document order; works at any nesting depth."""
+    stack = node.children[::-1]
+    while stack:
+        c = stack.pop()
         if isinstance(c, str):
             yield c
         elif c.tag not in ("script", "style", "template"):
-            yield from _strings(c)
+            stack.extend(reversed(c.children))
 
 
 def text_content(node: Node) -> str:
@@ -144,45 +158,31 @@ def stripped_text(node: Node) -> str:
 
 
 def rendered_text(node: Node) -> str:
-    """Text as a browser renders it: whitespace runs collapse to one space, ``<br>``
-    and block elements break lines, spaces around line breaks are dropped."""
-    parts = []
-
-    def walk(n):
-        for c in n.children:
-            if isinstance(c, str):
-                parts.append(" ".join(c.split(None)) if c.strip() else (" " if c else ""))
-                if c.strip() and c[0].isspace():
-                    parts[-1] = " " + parts[-1]
-                if c.strip() and c[-1].isspace():
-                    parts[-1] = parts[-1] + " "
-            elif c.tag == "br":
-                parts.append("\n")
-            elif c.tag in SKIP_TEXT:
-                continue
-            else:
-                block = c.tag in BLOCK
-                if block:
-                    parts.append("\n")
-                walk(c)
-                if block:
-                    parts.append("\n")
-
-    walk(node)
-    text = "".join(parts)
-    lines = [" ".join(line.split(" ")).strip(" ") for line in text.split("\n")]
-    out, blank_run = [], False
-    for line in lines:
-        if line == "":
-            blank_run = True
-            continue
-        if out and not blank_run:
-            out.append("\n")
-        elif out:
-            out.append("\n")
-        out.append(line)
-        blank_run = False
-    return "".join(out)
+    """Text as a browser renders it: runs of ASCII whitespace collapse to one space,
+    also across elements, and vanish beside line breaks. Each ``<br>`` breaks the line;
+    a block element stands on lines of its own. No-break spaces stay."""
+    text, block_edge = "", object()
+    stack = node.children[::-1]
+    edge = False
+    while stack:
+        c = stack.pop()
+        if c is block_edge:
+            edge = True
+        elif isinstance(c, str):
+            piece = re.sub("[ \t\n\r\f]+", " ", c)
+            if edge and piece.strip(" "):
+                text = text.rstrip(" ")
+                text += "\n" if text and not text.endswith("\n") else ""
+                edge = False
+            text += piece.lstrip(" ") if not text or text[-1] in " \n" else piece
+        elif c.tag == "br":
+            text, edge = text.rstrip(" ") + "\n", False
+        elif c.tag in BLOCK:
+            edge = True
+            stack += [block_edge, *reversed(c.children)]
+        elif c.tag not in SKIP_TEXT:
+            stack.extend(reversed(c.children))
+    return text.strip(" \n")
 
 
 def _first_text_sibling_after(node: Node) -> str:

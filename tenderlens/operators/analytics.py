@@ -245,12 +245,13 @@ def _fold_accents():
 
 def firm_key(name: F.Column) -> F.Column:
     """A key shared by spellings of one firm: accents folded, '&' read as 'and',
-    punctuation dropped, and legal-form words (also fused) removed."""
+    punctuation dropped, and legal-form words (also fused) removed, with an 'and' before them."""
     s = F.lower(_fold_accents()(name))
     s = F.regexp_replace(s, "&", " and ")
-    s = F.regexp_replace(s, r"[^\p{L}\p{N}]+", " ")
+    s = F.regexp_replace(s, r"[^\p{L}\p{M}\p{N}]+", " ")
     words = "|".join(sorted(LEGAL_FORM_WORDS, key=len, reverse=True))
-    s = F.regexp_replace(s, r"(?<![\p{L}\p{N}])(?:" + words + r")+(?![\p{L}\p{N}])", " ")
+    s = F.regexp_replace(s, r"(?<![\p{L}\p{M}\p{N}])(?:" + words + r")+(?![\p{L}\p{M}\p{N}])", " ")
+    s = F.regexp_replace(s, r"( +and)? *$", "")
     return F.btrim(F.regexp_replace(s, " +", " "), F.lit(" "))
 
 

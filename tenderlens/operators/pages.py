@@ -76,19 +76,19 @@ PARSED_SCHEMA = T.StructType(
 )
 
 
-def non_blank(col: Column) -> Column:
-    return col.isNotNull() & (F.btrim(col) != "")
+def fetched(col: Column) -> Column:
+    return col.isNotNull() & (col != "")
 
 
 def parse_captures(captures: DataFrame) -> DataFrame:
-    """Parse every capture with non-blank HTML once; the HTML is not carried on.
+    """Parse every capture with HTML once; the HTML is not carried on.
 
     A page that fails to parse gives a row with ``error`` set instead of failing
     the task.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    pages = spread_for_cpu(captures.where(non_blank(F.col("html"))).select("seq", "crawl_id", "kind", "url", "html"))
+    pages = spread_for_cpu(captures.where(fetched(F.col("html"))).select("seq", "crawl_id", "kind", "url", "html"))
     parse = functools.partial(
         html_pages.parse_arrow_batches,
         schema=to_arrow_schema(PARSED_SCHEMA),
@@ -101,7 +101,7 @@ def capture_store(captures: DataFrame, host: str = PORTAL_HOST, domain: str = PO
     """Every capture without its HTML: the crawler's checks plus the parsed fields.
 
     This compact table is what all later extraction steps read; a failed fetch
-    (null or blank HTML) has ``failed`` set and no parsed fields.
+    (null or empty HTML) has ``failed`` set and no parsed fields.
     """
     url = F.col("final_url")
     html_lower = F.lower(F.col("html"))
@@ -113,7 +113,7 @@ def capture_store(captures: DataFrame, host: str = PORTAL_HOST, domain: str = PO
     )
     flags = captures.select(
         "seq", "crawl_id", "kind", "url", "final_url", "fetched_at",
-        (~non_blank(F.col("html"))).alias("failed"),
+        (~fetched(F.col("html"))).alias("failed"),
         F.coalesce(_contains_any(html_lower, BID_CONTENT_MARKERS), F.lit(False)).alias("has_bid_content"),
         F.coalesce(valid, F.lit(False)).alias("valid_detail_url"),
         F.coalesce(login, F.lit(False)).alias("login_redirect"),
@@ -190,7 +190,7 @@ def listing_pages(parsed: DataFrame) -> DataFrame:
     cards = F.coalesce(F.col("cards"), F.array().cast(T.ArrayType(_CARD)))
     valid = F.filter(cards, lambda c: c["bid_id"] != "")
     return (
-        listing.select("seq", "crawl_id", valid.alias("valid_cards"))
+        listing.select("seq", "crawl_id", valid.alias("valid_cards"), F.col("error").isNotNull().alias("unread"))
         .join(pager, "seq", "left")
         .withColumn("page_cards", F.size("valid_cards").cast("long"))
         .fillna(False, ["has_next", "has_next_link"])
@@ -200,7 +200,8 @@ def listing_pages(parsed: DataFrame) -> DataFrame:
 def walk_listings(parsed: DataFrame, target_count: int | None = DEFAULT_TARGET_COUNT) -> DataFrame:
     """The crawler's walk of each crawl's listing pages in seq order.
 
-    A page with no card ends the walk and adds nothing; a page whose pager offers
+    A page that could not be parsed is passed over (see ``unreadable_pages``). A page with no
+    card ends the walk and adds nothing; a page whose pager offers
     no next page ends it after its cards; so does reaching ``target_count``
     cards (``None`` for no limit). Returns the visited pages with the running
     card count and ``ends``, true on the page that ended the walk.
@@ -212,7 +213,7 @@ def walk_listings(parsed: DataFrame, target_count: int | None = DEFAULT_TARGET_C
     ends = (F.col("page_cards") == 0) | ~F.col("has_next") | ~F.col("has_next_link")
     if target_count is not None:
         ends = ends | (F.col("cards_through") >= target_count)
-    marked = with_cum.withColumn("ends", ends)
+    marked = with_cum.withColumn("ends", ends & ~F.col("unread")).drop("unread")
     stop = marked.where("ends").groupBy("crawl_id").agg(F.min("seq").alias("_stop_seq"))
     visited = marked.join(stop, "crawl_id", "left").where(
         F.col("_stop_seq").isNull() | (F.col("seq") <= F.col("_stop_seq"))
@@ -220,6 +221,11 @@ def walk_listings(parsed: DataFrame, target_count: int | None = DEFAULT_TARGET_C
     return visited.drop("_stop_seq")
 
 
+def unreadable_pages(parsed: DataFrame) -> DataFrame:
+    """Captures that could not be parsed, with the error, so that none is lost unnoticed."""
+    return parsed.where(F.col("error").isNotNull()).select("seq", "crawl_id", "kind", "url", "error")
+
+
 def take_listings(parsed: DataFrame, target_count: int | None = DEFAULT_TARGET_COUNT) -> DataFrame:
     """The first ``target_count`` cards of each crawl's walk, ranked from 1."""
     pages = walk_listings(parsed, target_count)
@@ -295,11 +301,15 @@ def choose_captures(resolved: DataFrame, latest: DataFrame) -> DataFrame:
     """Per card: the capture that gives its result and the one that gives its evaluations.
 
     Each card needs at most three URLs (target, alternate, bid link); they are
-    looked up in one join that splits URLs many cards point at.
+    looked up in one join that splits URLs many cards point at. Without a result
+    URL the alternate is that of the bid link.
     """
+    alternate = F.when(
+        F.col("result_url") == "", F.replace(F.col("bid_url"), F.lit(RESULT_VIEW), F.lit(ALTERNATE_VIEW))
+    ).otherwise(F.col("alt_url"))
     roles = F.array(
         F.struct(F.lit("target").alias("role"), F.col("target_url").alias("url")),
-        F.struct(F.lit("alt").alias("role"), F.col("alt_url").alias("url")),
+        F.struct(F.lit("alt").alias("role"), alternate.alias("url")),
         F.struct(F.lit("bid").alias("role"), F.col("bid_url").alias("url")),
     )
     lookups = resolved.select("seq", "card_pos", F.inline(roles)).where(F.col("url") != "")

@@ -38,10 +38,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def spread_for_cpu(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work, but only when the
-    scan yields fewer partitions than the cluster has cores (a few large files
-    that cannot be split). With many input splits the plan is left as it is, so
-    large inputs pay no extra shuffle."""
+    """Spread the rows of a table scan over all cores before CPU-heavy per-row work, when
+    the scan has fewer partitions than the cluster has cores (a few large files that cannot
+    be split). With many input splits the plan is left as it is. Only for plain scans,
+    whose partitions are known from the file list; counting those of a plan with shuffles
+    would run it."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)

@@ -152,7 +152,7 @@ def crawl_to_report(spark: SparkSession, folder: str) -> DataFrame:
     from tenderlens.plans.record_jobs import report_from_rows
 
     out = run_folder(spark, "crawl_to_report")
-    raw_json.write_records(_extraction(spark, folder).records(), out + "/raw")
+    raw_json.write_records(_extraction(spark, folder).records().withColumnRenamed("pos", "card_rank"), out + "/raw")
     recs = raw_json.read_records(spark, out + "/raw", [("crawl_id", T.StringType()), ("card_rank", T.LongType())])
     rows = processed_rows(recs, ["crawl_id", "card_rank"])
     key = (CARD_KEY[0], ("card_rank", T.LongType()), ("pos", T.IntegerType()))
@@ -177,3 +177,8 @@ def url_retry_stats(spark: SparkSession, folder: str) -> DataFrame:
 def crawl_walk_summary(spark: SparkSession, folder: str) -> DataFrame:
     ex = _extraction(spark, folder)
     return pages.crawl_walk_summary(ex.parsed)
+
+
+def unreadable_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Captures whose HTML could not be parsed, with the error."""
+    return pages.unreadable_pages(_extraction(spark, folder).parsed)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens.operators import analytics, anomalies, cleaning, insights
 from tenderlens.operators.records import flatten_bids as flatten
+from tenderlens.operators.skew import spread_for_cpu
 from tenderlens.plans.processing import processed_rows, write_and_read_back
 from tenderlens.schemas import FLAT_COLUMNS
 from tenderlens.sources.processed_csv import write_csv
@@ -34,7 +35,7 @@ def cleaned_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def processed(spark: SparkSession, folder: str) -> DataFrame:
-    return processed_rows(records(spark, folder), ["rec_seq"])
+    return processed_rows(spread_for_cpu(records(spark, folder)), ["rec_seq"])
 
 
 def processed_read_back(spark: SparkSession, folder: str, job: str) -> DataFrame:

@@ -165,7 +165,7 @@ def hourly_health_updates(stream: DataFrame, lateness: str = "3 days") -> DataFr
     flagged = with_challenge(
         stream.select(
             "crawl_id", "fetched_at", "html",
-            (~pages.non_blank(F.col("html"))).alias("failed"),
+            (~pages.fetched(F.col("html"))).alias("failed"),
             F.coalesce(login, F.lit(False)).alias("login_redirect"),
         )
     )

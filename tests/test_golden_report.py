@@ -127,10 +127,12 @@ def test_firm_key_groups_suffix_variants(spark):
     from tenderlens.operators.analytics import firm_key
 
     names = ["acme private limited", "acme privatelimited", "acme pvt ltd", "élan industries", "elan industries co",
-             "anantya traders & company", "anantya traders and co", "co op stores"]
+             "anantya traders & company", "anantya traders and co", "co op stores",
+             "राम", "रमा"]
     df = spark.createDataFrame([(n,) for n in names], "n string")
     keys = {r.n: r.k for r in df.select("n", firm_key(F.col("n")).alias("k")).collect()}
     assert keys["acme private limited"] == keys["acme privatelimited"] == keys["acme pvt ltd"] == "acme"
     assert keys["élan industries"] == keys["elan industries co"] == "elan industries"
-    assert keys["anantya traders & company"] == keys["anantya traders and co"] == "anantya traders and"
+    assert keys["anantya traders & company"] == keys["anantya traders and co"] == "anantya traders"
     assert keys["co op stores"] == "op stores"
+    assert keys["राम"] == "राम" != keys["रमा"]  # vowel signs tell names apart
