@@ -1,7 +1,7 @@
 """Batch jobs with committed progress that resume after a stop.
 
 Each job works through its table in ascending key ranges and commits after
-every batch; a restart skips committed batches. The registered jobs run twice
+every batch; a restart goes on from the last committed key. The registered jobs run twice
 on one state folder, the first run stopping halfway as an interrupted run
 would, and return the output of the resumed run, which equals one full run.
 """

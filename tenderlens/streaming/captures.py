@@ -20,37 +20,50 @@ from pyspark.sql import types as T
 
 from tenderlens.functions import html_pages
 from tenderlens.operators import pages
+from tenderlens.operators.skew import materialize
 from tenderlens.sources.commits import CommitLog
-from tenderlens.streaming.bucketed import BUCKET, BucketedTable, bucket_of, touched_buckets
+from tenderlens.streaming.bucketed import BUCKET, BucketedTable, bucket_of, key_ranges, new_version, touched_buckets
 
 cloudpickle.register_pickle_by_value(html_pages)
 
 DEFAULT_BUCKETS = 16
+HEALTH_SCHEMA = (
+    "crawl_id string, window_start timestamp, captures long, failed long, challenges long, login_redirects long"
+)
 
 
 class CaptureExtractor:
-    """Keeps per-crawl nested records current under ``root``."""
+    """Keeps per-crawl nested records current under ``root``.
+
+    ``buckets`` sets how finely the records are split and stays the same for a ``root``.
+    """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.store_path = self.root + "/store"
-        self.records = BucketedTable(spark, self.root + "/records", buckets)
         self.commits = CommitLog(spark, self.root + "/_commits")
+        self.records = BucketedTable(spark, self.root + "/records", self.commits)
         self.buckets = buckets
 
     def committed(self) -> set[int]:
-        return {e["batch"] for e in self.commits.entries()}
+        return self.commits.batches()
+
+    def apply(self, batch_id: int, captures: DataFrame, upto: int | None = None) -> None:
+        """Fold one batch of captures into the records; skip it if committed.
 
-    def apply(self, batch_id: int, captures: DataFrame) -> None:
+        ``upto``: the end of the seq range that the batch covers, if it has one.
+        """
         from tenderlens.plans.capture_jobs import Extraction
 
-        if batch_id in self.committed():
+        finished = self.commits.entries()
+        if batch_id in {entry["batch"] for entry in finished}:
             return
-        batch_path = f"{self.store_path}/batch={int(batch_id):09d}"
-        pages.capture_store(captures).write.mode("overwrite").parquet(batch_path)
-        new = self.spark.read.parquet(batch_path)
-        store = self.spark.read.parquet(self.store_path).drop("batch")
+        version = new_version(batch_id)
+        parts = [f"{self.store_path}/{v}" for v in (*(entry["version"] for entry in finished), version)]
+        pages.capture_store(captures).write.parquet(parts[-1])
+        new = self.spark.read.parquet(parts[-1])
+        store = self.spark.read.schema(new.schema).parquet(*parts)
         cards = pages.walked_cards(store)
         urls = new.where(F.col("kind") == "detail").select("url").distinct()
         pointing = (
@@ -65,8 +78,8 @@ class CaptureExtractor:
             in_touched = bucket_of(F.col("crawl_id"), self.buckets).isin(touched)
             subset = store.where((F.col("kind") == "detail") | in_touched)
             records = Extraction(subset).records().where(in_touched)
-            self.records.replace_buckets(records.withColumn(BUCKET, bucket_of(F.col("crawl_id"), self.buckets)))
-        self.commits.commit(batch_id)
+            self.records.write(records.withColumn(BUCKET, bucket_of(F.col("crawl_id"), self.buckets)), version)
+        self.commits.commit(batch_id, version, touched, upto)
 
     def result(self) -> DataFrame:
         table = self.records.read()
@@ -80,31 +93,24 @@ class CaptureExtractor:
         return table.drop(BUCKET)
 
 
-def seq_batches(captures: DataFrame, batches: int) -> list[tuple[int, int]]:
-    """Ascending, non-overlapping seq ranges [lo, hi) covering the table."""
-    bounds = captures.agg(F.min("seq"), F.max("seq")).first()
-    if bounds[0] is None:
-        return []
-    lo, hi = bounds[0], bounds[1] + 1
-    width = max(1, -(-(hi - lo) // batches))
-    return [(start, min(start + width, hi)) for start in range(lo, hi, width)]
-
-
 def extract_in_batches(
-    spark: SparkSession, captures: DataFrame, root: str, batches: int = 8, stop_after: int | None = None
+    spark: SparkSession,
+    captures: DataFrame,
+    root: str,
+    batches: int = 8,
+    stop_after: int | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> CaptureExtractor:
-    """Extract records from captures in ascending seq batches, committing after each;
-    committed batches are skipped, so a stopped run resumes where it stopped."""
-    ex = CaptureExtractor(spark, root)
-    done = ex.committed()
-    ran = 0
-    for batch_id, (lo, hi) in enumerate(seq_batches(captures, batches)):
-        if batch_id in done:
-            continue
-        if stop_after is not None and ran >= stop_after:
-            break
-        ex.apply(batch_id, captures.where((F.col("seq") >= lo) & (F.col("seq") < hi)))
-        ran += 1
+    """Extract records from captures in ascending seq batches, committing after each.
+
+    A later run under the same ``root`` goes on from the last committed seq, with any
+    number of batches, and takes in captures that arrived with a higher seq since.
+    """
+    ex = CaptureExtractor(spark, root, buckets)
+    last = ex.commits.last() or {"batch": -1, "upto": None}
+    ranges = key_ranges(captures, "seq", batches, last["upto"])[:stop_after]
+    for batch_id, (lo, hi) in enumerate(ranges, last["batch"] + 1):
+        ex.apply(batch_id, captures.where((F.col("seq") >= lo) & (F.col("seq") < hi)), hi)
     return ex
 
 
@@ -187,23 +193,31 @@ class HealthTable:
     """Hourly health rows keyed by (crawl_id, window_start); updates replace rows."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        self.table = BucketedTable(spark, root.rstrip("/") + "/health", buckets)
+        self.spark = spark
+        self.commits = CommitLog(spark, root.rstrip("/") + "/_commits")
+        self.table = BucketedTable(spark, root.rstrip("/") + "/health", self.commits)
         self.buckets = buckets
 
     def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        updates = updates.withColumn(BUCKET, bucket_of(F.col("crawl_id"), self.buckets))
-        touched = touched_buckets(updates)
-        if not touched:
+        """Replaces or adds the rows of ``updates``; skips a committed batch."""
+        if batch_id in self.commits.batches():
             return
-        old = self.table.read_buckets(touched)
-        rows = updates
-        if old is not None:
-            rows = old.join(updates.select("crawl_id", "window_start"), ["crawl_id", "window_start"], "left_anti")
-            rows = rows.unionByName(updates)
-        self.table.replace_buckets(rows)
+        updates = materialize(updates.withColumn(BUCKET, bucket_of(F.col("crawl_id"), self.buckets)))
+        touched, version = touched_buckets(updates), new_version(batch_id)
+        if touched:
+            old = self.table.read(touched)
+            rows = updates
+            if old is not None:
+                rows = old.join(updates.select("crawl_id", "window_start"), ["crawl_id", "window_start"], "left_anti")
+                rows = rows.unionByName(updates)
+            self.table.write(rows, version)
+        self.commits.commit(batch_id, version, touched)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop(BUCKET)
+        table = self.table.read()
+        if table is None:
+            return self.spark.createDataFrame([], HEALTH_SCHEMA)
+        return table.drop(BUCKET)
 
 
 def stream_capture_health(spark: SparkSession, stream: DataFrame, root: str) -> HealthTable:

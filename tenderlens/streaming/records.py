@@ -4,14 +4,12 @@ All rows of a bid live in one bucket of the output table (a hash of the bid
 id), so a bid's flags and duplicate marks depend only on its bucket. Each batch
 cleans its new records, and for every bucket they touch recomputes the
 processed rows from the rows already there plus the new ones, then replaces
-those buckets. Re-running a batch gives the same table, because rows are keyed
-and deduplicated, and a commit log records finished batches.
+those buckets. The commit of a batch makes its buckets live, so a batch that was
+stopped halfway is simply run again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from tenderlens.operators.insights import anomaly_totals
 from tenderlens.operators.records import flatten_bids
 from tenderlens.schemas import CLEANED_COLUMNS, PROCESSED_COLUMNS
 from tenderlens.sources.commits import CommitLog
-from tenderlens.streaming.bucketed import BUCKET, BucketedTable, bucket_of, touched_buckets
+from tenderlens.streaming.bucketed import BUCKET, BucketedTable, bucket_of, key_ranges, new_version, touched_buckets
 
 DEFAULT_BUCKETS = 64
 ROW_KEY = ["rec_seq", "pos"]
@@ -29,41 +27,46 @@ _BASE_COLUMNS = [c for c in CLEANED_COLUMNS if c != "is_duplicate"]
 
 
 class RecordProcessor:
-    """Keeps processed rows current under ``root`` (rows, totals, commit log)."""
+    """Keeps processed rows current under ``root`` (rows, totals, commit log).
+
+    ``buckets`` sets how finely the rows are split and stays the same for a ``root``;
+    a batch rewrites only the buckets of its own bids.
+    """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.rows = BucketedTable(spark, self.root + "/rows", buckets)
-        self.totals = BucketedTable(spark, self.root + "/totals", buckets)
         self.commits = CommitLog(spark, self.root + "/_commits")
+        self.rows = BucketedTable(spark, self.root + "/rows", self.commits)
+        self.totals = BucketedTable(spark, self.root + "/totals", self.commits)
         self.buckets = buckets
 
     def committed(self) -> set[int]:
-        return {e["batch"] for e in self.commits.entries()}
+        return self.commits.batches()
+
+    def apply(self, batch_id: int, records: DataFrame, upto: int | None = None) -> None:
+        """Fold one batch of records into the processed rows; skip it if committed.
 
-    def apply(self, batch_id: int, records: DataFrame) -> None:
-        """Fold one batch of records into the processed rows; skip it if committed."""
+        ``upto``: the end of the rec_seq range that the batch covers, if it has one.
+        """
         if batch_id in self.committed():
             return
         new = clean_flat(flatten_bids(records, ["rec_seq"]), ROW_KEY)
         new = new.withColumn(BUCKET, bucket_of(F.col("bid_id"), self.buckets))
         new = new.select(*ROW_KEY, *_BASE_COLUMNS, BUCKET)
-        touched = touched_buckets(new)
+        touched, version = touched_buckets(new), new_version(batch_id)
         if touched:
-            old = self.rows.read_buckets(touched)
+            old = self.rows.read(touched)
             rows = new
             if old is not None:
                 rows = old.select(*ROW_KEY, *_BASE_COLUMNS, BUCKET).unionByName(new)
             rows = rows.dropDuplicates(ROW_KEY)
-            processed = process_cleaned(rows, ROW_KEY, extra=[BUCKET])
-            self.rows.replace_buckets(processed)
-            current = self.rows.read_buckets(touched)
+            current = self.rows.write(process_cleaned(rows, ROW_KEY, extra=[BUCKET]), version)
             per_bucket = current.groupBy(BUCKET).agg(
                 *[F.count_if(c).alias(c) for c in PROCESSED_COLUMNS if c.startswith("anomaly_") and c != "anomaly_count"]
             )
-            self.totals.replace_buckets(per_bucket)
-        self.commits.commit(batch_id)
+            self.totals.write(per_bucket, version)
+        self.commits.commit(batch_id, version, touched, upto)
 
     def result(self) -> DataFrame:
         rows = self.rows.read()
@@ -84,42 +87,25 @@ class RecordProcessor:
         return summed.select(F.inline(entries))
 
 
-def rec_seq_batches(records: DataFrame, batches: int) -> list[tuple[int, int]]:
-    """Ascending, non-overlapping rec_seq ranges [lo, hi) covering the table."""
-    bounds = records.agg(F.min("rec_seq"), F.max("rec_seq")).first()
-    if bounds[0] is None:
-        return []
-    lo, hi = bounds[0], bounds[1] + 1
-    width = max(1, -(-(hi - lo) // batches))
-    return [(start, min(start + width, hi)) for start in range(lo, hi, width)]
-
-
 def process_in_batches(
     spark: SparkSession,
     records: DataFrame,
     root: str,
     batches: int = 8,
     stop_after: int | None = None,
-    on_batch: Callable[[int], None] | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> RecordProcessor:
     """Process ``records`` in ascending rec_seq batches, committing after each.
 
-    Batches already committed under ``root`` are skipped, so a run that stopped
-    resumes after its last committed batch. ``stop_after`` ends this run after
-    that many newly processed batches.
+    A later run under the same ``root`` goes on from the last committed rec_seq, with any
+    number of batches, and takes in records that arrived with a higher rec_seq since.
+    ``stop_after`` ends this run after that many batches.
     """
-    proc = RecordProcessor(spark, root)
-    done = proc.committed()
-    ran = 0
-    for batch_id, (lo, hi) in enumerate(rec_seq_batches(records, batches)):
-        if batch_id in done:
-            continue
-        if stop_after is not None and ran >= stop_after:
-            break
-        proc.apply(batch_id, records.where((F.col("rec_seq") >= lo) & (F.col("rec_seq") < hi)))
-        ran += 1
-        if on_batch is not None:
-            on_batch(batch_id)
+    proc = RecordProcessor(spark, root, buckets)
+    last = proc.commits.last() or {"batch": -1, "upto": None}
+    ranges = key_ranges(records, "rec_seq", batches, last["upto"])[:stop_after]
+    for batch_id, (lo, hi) in enumerate(ranges, last["batch"] + 1):
+        proc.apply(batch_id, records.where((F.col("rec_seq") >= lo) & (F.col("rec_seq") < hi)), hi)
     return proc
 
 

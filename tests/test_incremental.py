@@ -38,6 +38,39 @@ def test_captures_stop_and_resume(spark, data_dir, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_resuming_with_other_batches_and_new_records(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    recs = read_table(spark, f"{data_dir}/sf0.001", "tender_records")
+    middle = recs.approxQuantile("rec_seq", [0.5], 0.0)[0]
+    root = str(tmp_path / "state")
+    process_in_batches(spark, recs.where(F.col("rec_seq") < middle), root, batches=4, stop_after=2, buckets=4)
+    process_in_batches(spark, recs.where(F.col("rec_seq") < middle), root, batches=2, stop_after=1, buckets=4)
+    got = process_in_batches(spark, recs, root, batches=2, buckets=4).result()
+    want = processed_rows(recs).select(*got.columns)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_stop_before_the_commit_keeps_earlier_rows(spark, tmp_path):
+    from tenderlens.sources.commits import CommitLog
+    from tenderlens.streaming.bucketed import BucketedTable, new_version
+
+    log = CommitLog(spark, str(tmp_path / "log"))
+    table = BucketedTable(spark, str(tmp_path / "table"), log)
+    assert table.read() is None
+    first, second = new_version(0), new_version(1)
+    table.write(spark.createDataFrame([("a", 0), ("b", 1)], "name string, bucket int"), first)
+    log.commit(0, first, [0, 1])
+    table.write(spark.createDataFrame([("c", 1)], "name string, bucket int"), second)
+    assert sorted(r.name for r in table.read().collect()) == ["a", "b"]  # stopped here, nothing is lost
+    log.commit(1, second, [1])
+    assert sorted(r.name for r in table.read().collect()) == ["a", "c"]
+    assert [r.name for r in table.read([0]).collect()] == ["a"]
+    log.commit(2, new_version(2), [])
+    assert table.read([5]) is None
+
+
 def test_hourly_health_stream_equals_batch_counts(spark, data_dir, tmp_path):
     from pyspark.sql import functions as F
 
