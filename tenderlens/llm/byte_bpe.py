@@ -131,32 +131,30 @@ class Transducer:
     def search(self, settled: bytes, text: bytes) -> list[int]:
         """Encodes ``text`` after a settled token by trying the longest tokens first.
         A place that leads nowhere is never tried again, as only one path reaches it."""
-        path, at, dead = [settled], 0, set()
-        choices = [self.choices(text, 0)]
-        while at < len(text):
-            while choices[-1]:
-                token = choices[-1].pop()
-                if at + len(token) not in dead and self.fit(path[-1], token):
+        ranks, prefixes, fits, size = self.ranks, self.prefixes, self.fits, len(text)
+        path, at, dead, choices = [settled], 0, set(), []
+        while at < size:
+            if len(choices) < len(path):  # a new place: its tokens, shortest first
+                tokens, end, token = [], at, b""
+                while end < size and token in prefixes:
+                    end += 1
+                    token = text[at:end]
+                    if token in ranks:
+                        tokens.append(token)
+                choices.append(tokens)
+            last, tokens = path[-1], choices[-1]
+            while tokens:
+                token = tokens.pop()
+                known = fits.get((last, token))
+                if (self.fit(last, token) if known is None else known) and at + len(token) not in dead:
                     path.append(token)
                     at += len(token)
-                    choices.append(self.choices(text, at))
                     break
             else:
                 dead.add(at)
                 choices.pop()
                 at -= len(path.pop())
-        return [self.ranks[token] for token in path[1:]]
-
-    def choices(self, text: bytes, at: int) -> list[bytes]:
-        """The tokens that ``text`` has at ``at``, shortest first."""
-        found = []
-        for end in range(at + 1, len(text) + 1):
-            token = text[at:end]
-            if token in self.ranks:
-                found.append(token)
-            if token not in self.prefixes:
-                break
-        return found
+        return [ranks[token] for token in path[1:]]
 
     def encode(self, piece: bytes) -> list[int]:
         if len(self.states) > MOST_STATES or len(self.fits) > 4 * MOST_STATES:
