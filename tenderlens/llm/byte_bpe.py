@@ -64,7 +64,7 @@ class Transducer:
         self.states: list[tuple[bytes, list[tuple[int, tuple[bytes, ...]]]]] = [(b"", [(0, (b"",))])]
         self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
         self.ends: list[list[int]] = [[]]
-        self.asked: set[tuple[int, int]] = set()
+        self.asked: set[int] = set()  # of state * 256 + byte
 
     def split(self, token: bytes) -> list[bytes]:
         """The two tokens whose merge made ``token``."""
@@ -163,8 +163,8 @@ class Transducer:
         for at, byte in enumerate(piece):
             found = moves[state].get(byte)
             if found is None:
-                if (state, byte) not in self.asked:
-                    self.asked.add((state, byte))
+                if state << 8 | byte not in self.asked:
+                    self.asked.add(state << 8 | byte)
                     settled = self.states[state][1][0][1][0]
                     return out + self.search(settled, self.states[state][0] + piece[at:])
                 found = self.move(state, byte)
@@ -210,29 +210,47 @@ def _arrays(lists: pa.Array) -> Iterator[np.ndarray]:
     return (values[a:b] for a, b in zip(ends, ends[1:]))
 
 
+def _encoder(ranks: Broadcast) -> Encoder:
+    return once_per_worker(ranks.value, lambda: Encoder(parse_ranks(ranks.value)))
+
+
+def _encode(texts: pa.Array, encoder: Encoder) -> pa.ListArray:
+    with no_cycles():
+        ids = [encoder.encode(text.as_py() or "") for text in texts]
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+
+
+def _decode(lists: pa.Array, tokens: list[bytes], block: int = 4096) -> pa.Array:
+    blocks = ((a[i : i + block] for i in range(0, len(a), block)) for a in _arrays(lists))
+    return pa.array(("".join(decode_stream(b, tokens)) for b in blocks), pa.string())
+
+
 def encoded(text: str | Column, ranks: Broadcast) -> Column:
     """The token ids of each text. ``ranks``: a rank file shared with the workers."""
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        encoder = once_per_worker(ranks.value, lambda: Encoder(parse_ranks(ranks.value)))
-        with no_cycles():
-            ids = [encoder.encode(t or "") for t in texts.to_pylist()]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
-
+    encode = F.arrow_udf(lambda texts: _encode(texts, _encoder(ranks)), "array<int>")
     # Spark repeats a deterministic function for each use of its result.
     return encode.asNondeterministic()(text)
 
 
-def decoded(ids: str | Column, ranks: Broadcast, block: int = 4096) -> Column:
+def decoded(ids: str | Column, ranks: Broadcast) -> Column:
     """The text of each list of token ids, decoded in blocks."""
-    @F.arrow_udf("string")
-    def decode(lists: pa.Array) -> pa.Array:
-        tokens = once_per_worker(ranks.value, lambda: Encoder(parse_ranks(ranks.value))).tokens
-        blocks = ((a[i : i + block] for i in range(0, len(a), block)) for a in _arrays(lists))
-        return pa.array(["".join(decode_stream(b, tokens)) for b in blocks], pa.string())
+    return F.arrow_udf(lambda lists: _decode(lists, _encoder(ranks).tokens), "string")(ids)
+
+
+def round_trip(text: str | Column, ranks: Broadcast) -> Column:
+    """Each text's token ids (``ids``) and the text decoded from them (``decoded``).
+
+    One worker does both, where ``decoded(encoded(...))`` keeps two of them, each with its
+    own table of pieces.
+    """
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(ranks)
+        ids = _encode(texts, encoder)
+        return pa.StructArray.from_arrays([ids, _decode(ids, encoder.tokens)], ["ids", "decoded"])
 
-    return decode(ids)
+    return both.asNondeterministic()(text)
 
 
 def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -242,9 +260,8 @@ def encoded_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     """
     ranks = shared_file(f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
     docs = read_table(spark, folder, "documents")
-    ids = docs.select("doc_id", encoded("text", ranks).alias("ids"))
-    both = ids.select("doc_id", "ids", decoded("ids", ranks).alias("decoded"))
-    return both.select(
+    both = docs.select("doc_id", round_trip("text", ranks).alias("both"))
+    return both.select("doc_id", "both.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
