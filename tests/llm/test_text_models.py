@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tenderlens.llm import byte_bpe, language_id, lattice_lm, packing, token_lengths
+from tenderlens.llm.word_table import shared_file
 
 TEXTS = [None, "", " ", "a", "the cat's 12 hats  \n\n go", "naïve Ünicode 世界 🎉", "x" * 3000, "same text", "same text"]
 
@@ -114,3 +115,15 @@ def test_packing_keeps_every_token(spark):
         sequences[r.sequence_id] = r.offset + r.length
     assert all(n == 64 or n & (n - 1) == 0 for n in sequences.values())
     assert packing.pack(documents(spark, texts).where(F.lit(False)), tokenizer).count() == 0
+
+
+def test_round_trip_of_a_column(spark):
+    ranks = shared_file(tokenizer_file("byte_bpe_50k.tiktoken"))
+    texts = [None, "", "a b", "a b", "na\u00efve \U0001f600\n\n  x", "long" * 5000]
+    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    both = rows.select("text", byte_bpe.round_trip("text", ranks).alias("both")).select("text", "both.*")
+    apart = rows.select("text", byte_bpe.encoded("text", ranks).alias("ids"))
+    apart = apart.select("text", "ids", byte_bpe.decoded("ids", ranks).alias("decoded"))
+    found = both.collect()
+    assert [row.decoded for row in found] == [text or "" for text in texts]
+    assert found == apart.collect()
