@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tenderlens.llm.word_table import WordTable, once_per_worker
-from tenderlens.operators.skew import materialize
+from tenderlens.operators.skew import materialize, spread_for_cpu
 from tenderlens.sources.tables import read_table
 
 FREQUENT = 2**17
@@ -45,8 +45,8 @@ START = "▁"
 COUNTED = 400_000
 SMOOTHING = 0.1
 DISCOUNT = 0.75
-#: distinct words, chosen by hash, that the first rounds of the piece estimates use
-FIRST_WORDS, FIRST_ROUNDS = 10_000, 3
+#: rounds of the piece estimates
+ROUNDS = 4
 
 
 def spelled(char: str) -> tuple[str, ...]:
@@ -61,18 +61,6 @@ class Lattice:
         self.pieces = pieces
         self.longest = max(map(len, pieces))
 
-    def edges(self, text: str, end: int) -> list[tuple[int, tuple[str, ...], float]]:
-        """Start, pieces and log probability of each way to reach ``end`` in one step."""
-        found = []
-        for start in range(max(0, end - self.longest), end):
-            p = self.pieces.get(text[start:end])
-            if p is not None:
-                found.append((start, (text[start:end],), p))
-        if text[end - 1] not in self.pieces:
-            letters = spelled(text[end - 1])
-            found.append((end - 1, letters, sum(map(self.pieces.__getitem__, letters))))
-        return found
-
     def forward(self, text: str) -> list[float]:
         """The log probability of each prefix of ``text``."""
         known, longest, exp, reach = self.pieces.get, self.longest, math.exp, [0.0]
@@ -94,15 +82,23 @@ class Lattice:
     def add_uses(self, word: str, uses: dict[str, float]) -> None:
         """Adds the expected number of times that ``word`` uses each piece."""
         text = START + word
-        reach = self.forward(text)
+        known, longest, exp, reach = self.pieces.get, self.longest, math.exp, self.forward(text)
         share = [0.0] * len(text) + [1.0]
         for end in range(len(text), 0, -1):
-            if share[end]:
-                for start, pieces, p in self.edges(text, end):
-                    part = share[end] * math.exp(reach[start] + p - reach[end])
+            if not share[end]:
+                continue
+            rest = reach[end]
+            for start in range(end - longest if end > longest else 0, end):
+                if (p := known(piece := text[start:end])) is not None:
+                    part = share[end] * exp(reach[start] + p - rest)
                     share[start] += part
-                    for piece in pieces:
-                        uses[piece] += part
+                    uses[piece] += part
+            if text[end - 1] not in self.pieces:
+                letters = spelled(text[end - 1])
+                part = share[end] * exp(reach[end - 1] + sum(map(self.pieces.__getitem__, letters)) - rest)
+                share[end - 1] += part
+                for letter in letters:
+                    uses[letter] += part
 
 
 def vocabulary(path: str) -> dict[str, float]:
@@ -137,23 +133,22 @@ def _table(values: dict, kind: pa.DataType) -> pa.RecordBatch:
 
 
 def fit_pieces(counts: DataFrame, pieces: dict[str, float]) -> dict[str, float]:
-    """The pieces' log probabilities by expectation maximisation over distinct words.
+    """The pieces' log probabilities by expectation maximisation; every round reads all distinct words."""
+    words = spread_for_cpu(counts.where("word != ''").select("word"))
+    for _ in range(ROUNDS):
+        pieces = _estimates(pieces, _expected_uses(words, pieces))
+    return pieces
 
-    The first rounds use a bounded sample of the words, the last uses all of them.
-    """
-    words = counts.where("word != ''").select("word")
-    share = FIRST_WORDS / max(1, words.count())
-    sample = words.where(F.pmod(F.xxhash64("word", F.lit(1)), F.lit(1_000_000)) < share * 1_000_000)
-    first = [row.word for row in sample.limit(2 * FIRST_WORDS).collect()]
-    for _ in range(FIRST_ROUNDS):
-        pieces = _estimates(pieces, _uses(first, pieces))
+
+def _expected_uses(words: DataFrame, pieces: dict[str, float]) -> dict[str, float]:
+    """The expected number of times that ``words`` (word) use each piece."""
     shared = SparkContext.getOrCreate().broadcast(pieces)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _table(_uses((word.as_py() for batch in batches for word in batch.column(0)), shared.value), pa.string())
 
     used = words.mapInArrow(expect, "word string, n double").groupBy("word").agg(F.sum("n").alias("n"))
-    return _estimates(pieces, {row.word: row.n for row in used.collect()})  # a row per piece of the vocabulary at most
+    return {row.word: row.n for row in used.collect()}  # a row per piece of the vocabulary at most
 
 
 def _uses(words: Iterable[str], pieces: dict[str, float]) -> dict[str, float]:

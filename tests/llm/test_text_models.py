@@ -83,6 +83,21 @@ def test_lattice_adds_up_all_segmentations():
     assert lattice.log_probability("é") == pytest.approx(math.log(0.1 * 0.001**2))
 
 
+def test_pieces_are_fitted_on_every_distinct_word(spark):
+    words = [f"{i:x}" for i in range(24_000)]
+    pieces = dict.fromkeys(["▁", *"0123456789abcdef", "5d", "▁5d", "dbf", *(f"<0x{b:02X}>" for b in range(256))], math.log(1 / 276))
+    counts = spark.createDataFrame([(w, 1) for w in ["", *words]], "word string, n long")
+    expected = pieces
+    for _ in range(4):
+        lattice, uses = lattice_lm.Lattice(expected), dict.fromkeys(pieces, 0.0)
+        for word in words:
+            lattice.add_uses(word, uses)
+        total = sum(uses.values()) + 0.1 * len(uses)
+        expected = {piece: math.log((n + 0.1) / total) for piece, n in uses.items()}
+    assert lattice_lm.fit_pieces(counts, pieces) == pytest.approx(expected)
+    assert lattice_lm.fit_pieces(counts.limit(0), pieces).keys() == pieces.keys()
+
+
 def test_base_scores_equal_counts(spark):
     docs = documents(spark, TEXTS).drop("n_tokens")
     pieces = lattice_lm.vocabulary(tokenizer_file("piece_bpe_32k.model"))
