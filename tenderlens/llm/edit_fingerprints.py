@@ -8,8 +8,9 @@ fingerprint samples that output at fixed steps, one hexadecimal digit each, from
 127 over the whole text. Longer texts use every second of the steps that half as long ones
 use, so texts of any length can be compared; the likeness is the share of equal digits.
 
-To find similar documents, fingerprints are cut into bands of digits. Documents that
-share a band are compared with the first of them and kept if their likeness is high.
+To find similar documents, fingerprints are cut into bands of digits, at their own level
+and at the next coarser one. All fingerprints that share a band are compared, those of high
+likeness are linked, and linked documents form classes.
 
 Null texts are empty texts; two empty texts have likeness 1. Rows that repeat a doc_id
 follow each other in the order of the documents; a null doc_id comes first.
@@ -19,13 +20,16 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlens.llm.components import connected_components
+from tenderlens.llm.simhash import in_blocks
 from tenderlens.llm.word_table import once_per_worker
 from tenderlens.operators.skew import materialize
 from tenderlens.sources.tables import read_table
@@ -107,6 +111,7 @@ RESULT = (
     "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
     "near_edited double, near_next double"
 )
+LINKS = "a long, b long"
 KINDS_OF_RESULT = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
 
 
@@ -168,31 +173,73 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     return inner.unionByName(edges.select("doc_id", "last", "text").mapInArrow(read_edges, RESULT))
 
 
-def similar_documents(prints: DataFrame, least: float = 0.6) -> DataFrame:
-    """(doc_id, like, likeness): documents with the earlier ones found by their bands.
-
-    ``prints``: doc_id and fingerprint. Every band of ``BAND`` digits is a bucket; its members
-    are verified against the one with the smallest doc_id, so a bucket of any size costs one
-    comparison a member.
+def links(prints: list[str], least: float) -> list[tuple[int, int]]:
+    """Positions in ``prints``, which ascend, of links that join them as all their alike pairs would."""
+    levels, group, found = [int(p[:2]) for p in prints], np.arange(len(prints)), []
+    for at in range(1, len(prints)):
+        if at == 1 or levels[at] != levels[at - 1]:  # those before are as fine or finer
+            cut = [p[2 :: 1 << levels[at] - own] for p, own in zip(prints, levels) if own <= levels[at]]
+            sizes = np.array([len(c) for c in cut])
+            width = sizes.max()
+            rows = np.frombuffer("".join(c.ljust(width) for c in cut).encode(), np.uint8)
+            digits = np.ascontiguousarray(rows.reshape(len(cut), width).T)
+        longer = np.maximum(sizes[:at], sizes[at])
+        equal = (digits[:, :at] == digits[:, at : at + 1]).view(np.uint8).sum(axis=0, dtype=np.int16) - (width - longer)
+        close = np.flatnonzero((longer == 0) | (equal / np.maximum(longer, 1) >= least))
+        if len(close):
+            roots, first = np.unique(group[close], return_index=True)
+            found += [(at, int(i)) for i in close[first]]
+            group[: at + 1][np.isin(group[: at + 1], roots)] = at
+    return found
+
+
+def link_blocks(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """The links of rows (file, block, fingerprint, print) in that order; a block may span batches."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+    found = []
+    for _, block in groupby(rows, lambda row: row[:2]):
+        _, _, prints, ids = zip(*block)
+        found += [(ids[a], ids[b]) for a, b in links(prints, least)]
+        if len(found) > 10_000:
+            yield _table(found, [pa.int64()] * 2, LINKS)
+            found = []
+    yield _table(found, [pa.int64()] * 2, LINKS)
+
+
+def similarity_classes(prints: DataFrame, least: float = 0.6) -> DataFrame:
+    """(fingerprint, class_id) for each distinct fingerprint of ``prints`` (doc_id, fingerprint).
+
+    ``class_id`` is the smallest doc_id that a chain of links reaches; it is null where none
+    of the documents has one.
     """
-    level, digits = F.substring("fingerprint", 1, 2), F.substring("fingerprint", 3, 2 * DIGITS + 2)
-    bands = F.transform(
-        F.sequence(F.lit(0), F.greatest(F.floor(F.length(digits) / BAND).cast("int") - 1, F.lit(0))),
-        lambda i: F.concat_ws(":", level, i.cast("string"), F.substr(digits, i * BAND + 1, F.lit(BAND))),
+    smallest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
+    distinct = materialize(smallest.withColumn("print", F.monotonically_increasing_id()))
+    level, digits = F.substring("fingerprint", 1, 2).cast("int"), F.expr("substring(fingerprint, 3)")
+
+    def bands(level: Column, digits: Column) -> Column:
+        last = F.greatest(F.floor(F.length(digits) / BAND).cast("int") - 1, F.lit(0))
+        name = lambda i: F.xxhash64(level, i, F.substr(digits, i * BAND + 1, F.lit(BAND)))
+        return F.transform(F.sequence(F.lit(0), last), name)
+
+    every_second = F.regexp_replace(digits, "(.).?", "$1")
+    names = F.concat(bands(level, digits), bands(level + 1, every_second))
+    blocks = in_blocks(distinct.select(F.explode(names).alias("file"), "print"))
+    edges = (
+        blocks.join(distinct, "print")
+        .select("file", "block", "fingerprint", "print")
+        .repartition("file", "block")
+        .sortWithinPartitions("file", "block", "fingerprint")
+        .mapInArrow(lambda batches: link_blocks(batches, least), LINKS)
     )
-    filed = prints.select("doc_id", "fingerprint", F.explode(bands).alias("band"))
-    first = filed.groupBy("band").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"))
-
-    @F.arrow_udf("double")
-    def alike(one: pa.Array, other: pa.Array) -> pa.Array:
-        return pa.array([likeness(a, b) for a, b in zip(one.to_pylist(), other.to_pylist())], pa.float64())
-
-    met = filed.join(first, "band").where("doc_id != first.doc_id")
-    pairs = met.select("doc_id", "fingerprint", F.col("first.doc_id").alias("like"), F.col("first.fingerprint").alias("f"))
-    verified = pairs.distinct().withColumn("likeness", alike("fingerprint", "f"))
-    return verified.where(F.col("likeness") >= least).select("doc_id", "like", "likeness")
+    roots = connected_components(edges).withColumnRenamed("node", "print")
+    rooted = materialize(
+        distinct.join(roots, "print", "left").select("fingerprint", "smallest", F.coalesce("root", "print").alias("root"))
+    )
+    classes = rooted.groupBy("root").agg(F.min("smallest").alias("class_id"))
+    return rooted.join(classes, "root").select("fingerprint", "class_id")
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Edit-tolerant fingerprints of every document."""
-    return fingerprint_documents(read_table(spark, folder, "documents"))
+    """Edit-tolerant fingerprints of every document, and its class of similar documents."""
+    prints = fingerprint_documents(read_table(spark, folder, "documents"))
+    return prints.join(similarity_classes(prints), "fingerprint").select(*prints.columns, "class_id")

@@ -60,11 +60,7 @@ def fingerprints(text: str | Column, shingle: int = 3) -> Column:
 
 
 def filed(prints: DataFrame, distance: int) -> DataFrame:
-    """Each fingerprint under its ``2 * (distance + 1)`` names: (file, block, print).
-
-    Only files with several fingerprints are kept. One with more than ``BLOCK`` is
-    split: its rows are dealt into parts, and every two parts meet in a block.
-    """
+    """Each fingerprint under its ``2 * (distance + 1)`` names: (file, block, print)."""
     width = BITS // (distance + 1)
     half = width // 2
     bits_from = lambda start, bits: F.shiftrightunsigned("print", start).bitwiseAND(F.lit((1 << bits) - 1))
@@ -74,7 +70,16 @@ def filed(prints: DataFrame, distance: int) -> DataFrame:
         for part in range(2):
             name = F.shiftleft(bits_from(segment * width, width), half) + bits_from(following + part * half, half)
             names.append(name * F.lit(2 * distance + 2) + F.lit(2 * segment + part))
-    rows = materialize(prints.select(F.explode(F.array(*names)).alias("file"), "print"))
+    return in_blocks(prints.select(F.explode(F.array(*names)).alias("file"), "print"))
+
+
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """(file, block, print) for ``rows`` (file, print).
+
+    Only files with several fingerprints are kept. One with more than ``BLOCK`` is
+    split: its rows are dealt into parts, and every two parts meet in a block.
+    """
+    rows = materialize(rows)
     shared = rows.groupBy("file").count().where("count > 1")
     parts = F.ceil(F.col("count") / BLOCK)
     own = F.pmod(F.xxhash64("print"), parts)

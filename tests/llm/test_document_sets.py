@@ -101,11 +101,46 @@ def test_fingerprints_follow_the_order_of_documents(spark):
         kinds = edit_fingerprints.kinds_of(edited)
         assert row.edited_fingerprint == walks.fingerprint(kinds, walks.walk(kinds))
     assert found[4].fingerprint == found[5].fingerprint
-    similar = edit_fingerprints.similar_documents(spark.createDataFrame(found)).collect()
-    assert (5, 4) in {(r.doc_id, r.like) for r in similar}
+    classes = edit_fingerprints.similarity_classes(spark.createDataFrame(found)).collect()
+    class_of = {r.fingerprint: r.class_id for r in classes}
+    assert class_of[found[5].fingerprint] == class_of[found[4].fingerprint] == 4
     assert edit_fingerprints.fingerprint_documents(docs.limit(0)).count() == 0
 
 
+def test_similar_fingerprints_share_a_class(spark):
+    draw = random.Random(4)
+    made = lambda n: "".join(draw.choices("0123456789abcdef", k=n))
+    # Fingerprints made up for the test. ``lead`` is in the first band of 2 and 3, their only common one.
+    lead, rest = made(8), made(56)
+    changed = "".join("g" if i % 8 == 0 else digit for i, digit in enumerate(rest))
+    fine = made(127)
+    rows = [(None, "00" + lead + made(56)), (1, "00" + lead + made(56)), (2, "00" + lead + rest), (3, "00" + lead + changed)]
+    rows += [(4, "02" + fine), (5, "03" + fine[::2]), (6, "03" + made(64)), (7, "00"), (8, "00"), (9, "02" + fine)]
+    prints = spark.createDataFrame(rows, "doc_id long, fingerprint string")
+    class_of = {r.fingerprint: r.class_id for r in edit_fingerprints.similarity_classes(prints).collect()}
+    assert [class_of[fingerprint] for _, fingerprint in rows] == [None, 1, 2, 2, 4, 4, 6, 7, 7, 4]
+    assert edit_fingerprints.similarity_classes(prints.limit(0)).count() == 0
+
+
+def test_links_join_what_is_alike():
+    draw = random.Random(6)
+    base = "".join(draw.choices("0123456789abcdef", k=127))
+    edit = lambda text, share: "".join(draw.choice("0123456789abcdef") if draw.random() < share else c for c in text)
+    prints = [f"{level:02d}" + edit(base[:: 1 << level], draw.random())[: draw.randint(0, 127)] for level in (0, 1, 2) for _ in range(40)]
+    prints = sorted(set(prints))
+    group = list(range(len(prints)))
+    joined = list(group)
+    for i in range(len(prints)):
+        for j in range(i):
+            if edit_fingerprints.likeness(prints[i], prints[j]) >= 0.6:
+                group = [group[i] if g == group[j] else g for g in group]
+    for i, j in edit_fingerprints.links(prints, 0.6):
+        assert edit_fingerprints.likeness(prints[i], prints[j]) >= 0.6
+        joined = [joined[i] if g == joined[j] else g for g in joined]
+    same = lambda of: {(i, j) for i in range(len(of)) for j in range(i) if of[i] == of[j]}
+    assert same(joined) == same(group)
+
+
 @pytest.mark.parametrize(
     "url, host, path, rule",
     [
