@@ -139,11 +139,15 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 3, distance: int
 
 
 def one_of_each_group(documents: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """The document with the smallest doc_id of every near-duplicate group, with all
-    its columns. Rows that share that doc_id stay together, and so do rows without one."""
-    groups = near_duplicate_groups(documents, shingle, distance)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """One row of every near-duplicate group, with all its columns: that with the smallest
+    doc_id, and the first of those that share it. A row without a doc_id stays only if its
+    whole group has none."""
+    own = F.struct(*documents.columns).alias("own")
+    rows = materialize(documents.select(own, F.monotonically_increasing_id().alias("row")))
+    place = F.struct(F.col("own.doc_id").isNull().alias("unnamed"), "own.doc_id", "row").alias("doc_id")
+    groups = near_duplicate_groups(rows.select(place, "own.text"), shingle, distance)
+    kept = groups.where("doc_id.row = component_id.row").select("doc_id.row")
+    return rows.join(kept, "row", "left_semi").select("own.*")
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

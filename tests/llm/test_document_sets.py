@@ -66,6 +66,16 @@ def test_simhash_groups_equal_brute_force(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(50)) for name in ("a", "b", "c"))
+    rows = [(None, one), (None, one), (5, two), (5, two), (7, two), (7, three), (None, three), (8, None), (8, "")]
+    docs = spark.createDataFrame([(i, t, "en", "own") for i, t in rows], SCHEMA)
+    kept = simhash.one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), r.text or "") for r in kept.collect()) == [("5", two), ("7", three), ("8", ""), ("None", one)]
+    assert simhash.one_of_each_group(docs.limit(0)).count() == 0
+
+
 def test_long_chains_are_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     roots = {r.node: r.root for r in connected_components(edges).collect()}
