@@ -13,8 +13,9 @@ inside it with the smallest hash, its anchor. The bytes that can lie in one stri
 anchor are its segment. Segments that occur more than once are settled; of the others, those
 with a common anchor are laid side by side, aligned at it, and go through the rounds
 together. Each step reads and writes tables in order, in the session's shared folder.
-An anchor with very many segments is dealt out in parts, and the strings that occur
-once in each part are compared across parts.
+An anchor with very many segments is dealt out in parts. Across parts, the distinct strings
+of each part are compared in blocks of neighbouring ones: first the bytes that a whole block
+has in common, and only where those repeat its single strings.
 
 Null and empty texts, and those of under 400 bytes, have nothing to remove; a null text
 stays null. Repeated rows are copies of each other. Documents keep their other columns,
@@ -43,7 +44,10 @@ WIDTH = REACH + LENGTH
 PIECE = 1 << 18
 #: segments of one anchor in one part, and of all anchors that go through the rounds together
 PART, TOGETHER = 4096, 8192
+#: neighbouring strings that are compared across parts at first together
+BLOCK = 16
 OUTSIDE = 256
+STRINGS = "text_key long, start long, end long, anchor long, block long, starts array<long>, strings array<long>"
 MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -177,18 +181,29 @@ def _string_rows(rows: pa.Table) -> pa.RecordBatch:
     # Runs of shared strings, by document.
     edges = np.diff(np.pad(shared.T.astype(np.int8), ((0, 0), (1, 1))), axis=1)
     (document, first), (_, last) = np.nonzero(edges == 1), np.nonzero(edges == -1)
-    found = [(document, first, last - 1, np.zeros(len(first), np.int64), np.zeros(len(first), bool))]
     split = np.flatnonzero(parts > 1)
-    if len(split):
-        symbols, powers, inverse = _hashing()
-        sums = np.cumsum(np.r_[np.zeros((1, len(split)), np.uint64), symbols[columns[:, split]] * powers[:WIDTH, None]], axis=0)
-        start, which = np.nonzero(leading[:, split])
-        strings = _mixed((sums[start + LENGTH, which] - sums[start, which]) * inverse[start])
-        found.append((split[which], start, start, strings.view(np.int64), np.ones(len(start), bool)))
-    document, first, last, string, open_ = map(np.concatenate, zip(*found))
-    start = at[document] - REACH
-    columns = [key[document], start + first, start + last + LENGTH, anchor[document], string, open_]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["text_key", "start", "end", "anchor", "string", "open"])
+    which, start = np.nonzero(leading.T[split])
+    opens = np.flatnonzero(np.diff(which * WIDTH + start // BLOCK, prepend=-1))
+    symbols, powers, inverse = _hashing()
+    sums = np.cumsum(np.r_[np.zeros((1, len(split)), np.uint64), symbols[columns[:, split]] * powers[:WIDTH, None]], axis=0)
+    strings = _mixed((sums[start + LENGTH, which] - sums[start, which]) * inverse[start]).view(np.int64)
+    # What all strings have in common that may start in a block.
+    low, owner = start[opens] // BLOCK * BLOCK, which[opens]
+    common = _mixed((sums[low + LENGTH, owner] - sums[low + BLOCK - 1, owner]) * inverse[low]).view(np.int64)
+
+    documents = np.r_[document, split[owner]]
+    origin = at[documents] - REACH
+    none = np.zeros(len(document), np.int64)
+    lists = pa.array(np.r_[none, opens, len(start)].astype(np.int32))
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(key[documents]), pa.array(origin + np.r_[first, low]), pa.array(origin + np.r_[last - 1, low] + LENGTH),
+            pa.array(anchor[documents]), pa.array(np.r_[none, common]),
+            pa.ListArray.from_arrays(lists, pa.array(at[split[which]] - REACH + start)),
+            pa.ListArray.from_arrays(lists, pa.array(strings)),
+        ],
+        [field.split()[0] for field in STRINGS.split(", ")],
+    )
 
 
 def _rounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,6 +236,13 @@ def _packed(text: str):
     return pack(text)
 
 
+def repeated(rows: DataFrame, hash_column: str) -> DataFrame:
+    """The rows whose anchor and hash occur more than once."""
+    keys = ["anchor", hash_column]
+    again = materialize(rows.groupBy(*keys).count().where("count > 1").select(*keys))
+    return materialize(rows.join(again, keys, "left_semi"))
+
+
 def repeated_spans(documents: DataFrame) -> DataFrame:
     """(text_key, spans): the parts of each text, as start and end, that occur elsewhere too."""
     keyed = documents.where(F.octet_length("text") >= LENGTH).select(F.xxhash64("text").alias("text_key"), "text")
@@ -233,19 +255,21 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         "text_key", F.greatest(F.col("at") - REACH, F.lit(0)).alias("start"), (F.col("at") + LENGTH).alias("end")
     )
 
-    several = segments.groupBy("anchor").agg(F.ceil(F.count("*") / PART).alias("parts")).where(F.count("*") > 1)
+    # Written first, so that the join can split an anchor that a large share of the segments has.
+    several = materialize(
+        segments.groupBy("anchor").agg(F.ceil(F.count("*") / PART).alias("parts")).where(F.count("*") > 1)
+    )
     asked = segments.join(several, "anchor").groupBy("one.text_key").agg(F.collect_list(F.struct("one.at", "anchor", "parts")).alias("places"))
     texts = keyed.select("text_key", _packed("text").alias("packed")).groupBy("text_key").agg(F.first("packed").alias("packed"))
     cut = texts.join(asked, "text_key").mapInArrow(_segment_rows, "text_key long, at long, anchor long, parts long, bytes binary")
     part = F.pmod(F.xxhash64("text_key", "at"), "parts").alias("part")
     dealt = cut.select("*", part).repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-    strings = materialize(
-        dealt.mapInArrow(_rounds, "text_key long, start long, end long, anchor long, string long, open boolean")
-    )
-    across = strings.where("open").groupBy("anchor", "string").agg(F.count("*").alias("n")).where("n > 1")
-    met = strings.where("open").join(across, ["anchor", "string"], "left_semi")
-    spans = [rows.select("text_key", "start", "end") for rows in (settled, strings.where("NOT open"), met)]
-    return spans[0].unionByName(spans[1]).unionByName(spans[2]).groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    strings = materialize(dealt.mapInArrow(_rounds, STRINGS))
+    blocks = repeated(strings.where(F.size("starts") > 0), "block")
+    single = blocks.select("text_key", "anchor", F.inline(F.arrays_zip("starts", "strings"))).withColumnRenamed("starts", "start")
+    across = repeated(single, "strings").withColumn("end", F.col("start") + LENGTH)
+    spans = settled.unionByName(strings.where(F.size("starts") == 0).select(*settled.columns)).unionByName(across.select(*settled.columns))
+    return spans.groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
 def without(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[bytes, int, int]:
