@@ -11,6 +11,7 @@ Spark column expressions.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 VOID = {
@@ -47,61 +48,67 @@ class Node:
 
 
 class _TreeBuilder(HTMLParser):
+    """Builds the tree in time proportional to the page: where each tag is open is kept at
+    hand, so no tag has to search the elements that a broken page leaves open."""
+
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("#root")
         self.stack = [self.root]
+        #: for each tag, where its open elements are on the stack
+        self.places = defaultdict(list)
 
     def _open(self, tag, attrs):
         node = Node(tag, attrs, self.stack[-1])
         self.stack[-1].children.append(node)
         if tag not in VOID:
+            self.places[tag].append(len(self.stack))
             self.stack.append(node)
         return node
 
-    def _close_to(self, tags, stop=("table",)):
-        for i in range(len(self.stack) - 1, 0, -1):
-            t = self.stack[i].tag
-            if t in tags:
-                del self.stack[i:]
-                return True
-            if t in stop:
-                return False
-        return False
+    def _innermost(self, tags):
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
+
+    def _close_from(self, place):
+        while len(self.stack) > place:
+            self.places[self.stack.pop().tag].pop()
+
+    def _close_to(self, tags, stop):
+        """Closes the innermost open element of these tags, unless one of ``stop`` lies inside it."""
+        place = self._innermost(tags)
+        if place > self._innermost(stop):
+            self._close_from(place)
 
     def handle_starttag(self, tag, attrs):
         attrs = {k: (v if v is not None else "") for k, v in attrs}
         if tag in ("td", "th"):
-            self._close_to({"td", "th"}, stop=("tr", "table"))
+            self._close_to(("td", "th"), stop=("tr", "table"))
             if self.stack[-1].tag in ("table", "tbody", "thead", "tfoot"):
                 self.handle_starttag("tr", [])
         elif tag == "tr":
-            self._close_to({"tr"}, stop=("table",))
+            self._close_to(("tr",), stop=("table",))
             if self.stack[-1].tag == "table":
                 self._open("tbody", {})
         elif tag in ("tbody", "thead", "tfoot"):
-            self._close_to({"tbody", "thead", "tfoot"}, stop=("table",))
+            self._close_to(("tbody", "thead", "tfoot"), stop=("table",))
         elif tag in CLOSES_PARAGRAPH:
-            self._close_to({"p"}, stop=("td", "th", "table", "button"))
+            self._close_to(("p",), stop=("td", "th", "table", "button"))
             if tag == "li":
-                self._close_to({"li"}, stop=("ul", "ol"))
+                self._close_to(("li",), stop=("ul", "ol"))
         self._open(tag, attrs)
 
     def handle_startendtag(self, tag, attrs):
         attrs = {k: (v if v is not None else "") for k, v in attrs}
         node = self._open(tag, attrs)
-        if tag not in VOID and self.stack[-1] is node:
-            self.stack.pop()
+        if self.stack[-1] is node:
+            self._close_from(len(self.stack) - 1)
 
     def handle_endtag(self, tag):
         """Closes the open element of that name; one outside the current cell stays open,
         unless it is part of the table itself."""
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
-                return
-            if self.stack[i].tag in ("td", "th") and tag not in TABLE_PARTS:
-                return
+        place = self._innermost((tag,))
+        if place and (tag in TABLE_PARTS or place > self._innermost(("td", "th"))):
+            self._close_from(place)
 
     def handle_data(self, data):
         self.stack[-1].children.append(data)
@@ -347,23 +354,27 @@ def parse_page(kind: str, html: str) -> dict:
     return out
 
 
-def parse_arrow_batches(batches, schema, names):
-    """Parse Arrow batches of (seq, crawl_id, kind, url, html) into ``schema`` rows.
+def parse_arrow_batches(batches, schema, markers):
+    """Replaces the ``html`` of Arrow batches of captures by the fields in ``schema``.
 
-    A page that fails to parse gives a row with ``error`` set instead of failing
-    the task.
+    ``markers`` are lower-case texts that show a bid. A page that fails to parse gives a
+    row with ``error`` set instead of failing the task.
     """
     import pyarrow as pa
 
     for batch in batches:
-        cols = batch.to_pydict()
-        out = []
-        for seq, crawl, kind, url, html in zip(cols["seq"], cols["crawl_id"], cols["kind"], cols["url"], cols["html"]):
-            row = dict.fromkeys(names)
-            row.update(seq=seq, crawl_id=crawl, kind=kind, url=url)
-            try:
-                row.update(parse_page(kind, html))
-            except Exception as exc:
-                row["error"] = f"{type(exc).__name__}: {exc}"
-            out.append(row)
-        yield pa.RecordBatch.from_pylist(out, schema=schema)
+        rows = []
+        for kind, html in zip(batch.column("kind").to_pylist(), batch.column("html")):
+            html = html.as_py()
+            row = {"failed": not html, "has_bid_content": False, "challenge": False}
+            if html:
+                lower = html.lower()
+                row["has_bid_content"] = any(marker in lower for marker in markers)
+                try:
+                    row.update(parse_page(kind, html))
+                except Exception as exc:
+                    row["error"] = f"{type(exc).__name__}: {exc}"
+            rows.append(row)
+        kept = batch.drop_columns(["html"])
+        fields = pa.RecordBatch.from_pylist(rows, schema=schema)
+        yield pa.RecordBatch.from_arrays([*kept.columns, *fields.columns], [*kept.schema.names, *schema.names])

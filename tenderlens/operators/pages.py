@@ -10,6 +10,7 @@ nested records.
 from __future__ import annotations
 
 import functools
+from dataclasses import dataclass
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -25,9 +26,25 @@ from tenderlens.operators.skew import join_group_stats, spread_for_cpu
 # have this package installed.
 cloudpickle.register_pickle_by_value(html_pages)
 
-PORTAL_HOST = "bids.tenderportal.example"
-PORTAL_BASE = "https://" + PORTAL_HOST
-PORTAL_DOMAIN = "tenderportal.example"
+
+
+@dataclass(frozen=True)
+class Portal:
+    """The address of the portal whose pages were captured."""
+
+    base: str = "https://bids.tenderportal.example"
+
+    @property
+    def host(self) -> str:
+        return self.base.split("://", 1)[-1]
+
+    @property
+    def domain(self) -> str:
+        """The host without its first label; the portal's login and home pages lie there too."""
+        return self.host.split(".", 1)[-1]
+
+
+PORTAL = Portal()
 RESULT_VIEW = "getBidResultView"
 ALTERNATE_VIEW = "getSinglePacketResultView"
 RESULT_PATH = "/bidding/bid/" + RESULT_VIEW + "/"
@@ -52,12 +69,12 @@ _CARD = T.StructType(
        ("bid_id", "href", "title", "quantity", "buyer", "start_date", "end_date")]
 )
 _CELL = T.StructType([T.StructField(f, T.StringType()) for f in ("text", "cid", "span_first", "bid_price")])
-PARSED_SCHEMA = T.StructType(
+CAPTURE_COLUMNS = ["seq", "crawl_id", "kind", "url", "final_url", "fetched_at"]
+#: What is kept of a page.
+PAGE_FIELDS = T.StructType(
     [
-        T.StructField("seq", T.LongType()),
-        T.StructField("crawl_id", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("url", T.StringType()),
+        T.StructField("failed", T.BooleanType()),
+        T.StructField("has_bid_content", T.BooleanType()),
         T.StructField("challenge", T.BooleanType()),
         T.StructField("n_cards", T.IntegerType()),
         T.StructField("cards", T.ArrayType(_CARD)),
@@ -81,47 +98,35 @@ def fetched(col: Column) -> Column:
 
 
 def parse_captures(captures: DataFrame) -> DataFrame:
-    """Parse every capture with HTML once; the HTML is not carried on.
+    """Every capture with the fields of its page instead of the HTML, which is read once.
 
-    A page that fails to parse gives a row with ``error`` set instead of failing
-    the task.
+    A failed fetch (null or empty HTML) has ``failed`` set and no fields. A page that cannot
+    be parsed gives a row with ``error`` set instead of failing the task.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    pages = spread_for_cpu(captures.where(fetched(F.col("html"))).select("seq", "crawl_id", "kind", "url", "html"))
+    rows = spread_for_cpu(captures.select(*CAPTURE_COLUMNS, "html"))
+    schema = T.StructType([*rows.drop("html").schema.fields, *PAGE_FIELDS.fields])
     parse = functools.partial(
-        html_pages.parse_arrow_batches,
-        schema=to_arrow_schema(PARSED_SCHEMA),
-        names=[f.name for f in PARSED_SCHEMA.fields],
+        html_pages.parse_arrow_batches, schema=to_arrow_schema(PAGE_FIELDS), markers=BID_CONTENT_MARKERS
     )
-    return pages.mapInArrow(parse, PARSED_SCHEMA)
+    return rows.mapInArrow(parse, schema)
 
 
-def capture_store(captures: DataFrame, host: str = PORTAL_HOST, domain: str = PORTAL_DOMAIN) -> DataFrame:
+def capture_store(captures: DataFrame, portal: Portal = PORTAL) -> DataFrame:
     """Every capture without its HTML: the crawler's checks plus the parsed fields.
 
-    This compact table is what all later extraction steps read; a failed fetch
-    (null or empty HTML) has ``failed`` set and no parsed fields.
+    This compact table is what all later extraction steps read.
     """
     url = F.col("final_url")
-    html_lower = F.lower(F.col("html"))
-    path = F.regexp_replace(F.substring_index(url, host, -1), "^/+|/+$", "")
-    valid = url.contains(host) & ~path.isin(NON_DETAIL_PATHS) & _contains_any(url, DETAIL_URL_KEYWORDS)
-    login = url.contains("sso." + domain) | (url.contains(domain) & ~url.contains(host))
-    home = url.contains("auth/logout") | (
-        url.contains(domain) & ~url.contains(host) & ~url.contains("fulfilment") & ~url.contains("sso")
-    )
-    flags = captures.select(
-        "seq", "crawl_id", "kind", "url", "final_url", "fetched_at",
-        (~fetched(F.col("html"))).alias("failed"),
-        F.coalesce(_contains_any(html_lower, BID_CONTENT_MARKERS), F.lit(False)).alias("has_bid_content"),
-        F.coalesce(valid, F.lit(False)).alias("valid_detail_url"),
-        F.coalesce(login, F.lit(False)).alias("login_redirect"),
-        F.coalesce(home, F.lit(False)).alias("home_redirect"),
-    )
-    parsed = parse_captures(captures).drop("crawl_id", "kind", "url")
-    joined = flags.join(parsed, "seq", "left")
-    return joined.withColumn("challenge", F.coalesce(F.col("challenge"), F.lit(False)))
+    path = F.regexp_replace(F.substring_index(url, portal.host, -1), "^/+|/+$", "")
+    at_home = url.contains(portal.domain) & ~url.contains(portal.host)
+    checks = {
+        "valid_detail_url": url.contains(portal.host) & ~path.isin(NON_DETAIL_PATHS) & _contains_any(url, DETAIL_URL_KEYWORDS),
+        "login_redirect": url.contains("sso." + portal.domain) | at_home,
+        "home_redirect": url.contains("auth/logout") | (at_home & ~url.contains("fulfilment") & ~url.contains("sso")),
+    }
+    return parse_captures(captures).withColumns({name: F.coalesce(check, F.lit(False)) for name, check in checks.items()})
 
 
 # Listing pages ------------------------------------------------------------------
@@ -140,11 +145,11 @@ def _all_digits(col: Column) -> Column:
     return col.rlike("^[0-9]+$")
 
 
-def resolve_bid_urls(cards: DataFrame, base: str = PORTAL_BASE) -> DataFrame:
+def resolve_bid_urls(cards: DataFrame, portal: Portal = PORTAL) -> DataFrame:
     """Absolute bid links, numeric id, result page, its alternate and the fetch target."""
-    href = F.col("href")
+    href, base = F.col("href"), portal.base
     bid_url = (
-        F.when(href.isNull(), F.lit(""))
+        F.when(href.isNull() | (href == ""), F.lit(""))
         .when(href.startswith("/"), F.concat(F.lit(base), href))
         .when(href.startswith("http"), href)
         .otherwise(F.concat(F.lit(base + "/"), href))
@@ -163,21 +168,23 @@ def resolve_bid_urls(cards: DataFrame, base: str = PORTAL_BASE) -> DataFrame:
     )
 
 
+def _pager_columns() -> dict[str, Column]:
+    cur, pager = F.col("current_text"), F.col("has_pager")
+    current = F.when(cur.isNotNull() & _all_digits(cur), cur.try_cast("long"))
+    numbers = F.transform(F.filter("page_links", lambda t: _all_digits(t)), lambda t: t.try_cast("long"))
+    columns = {
+        "current_page": F.when(pager, F.coalesce(current, F.lit(1))).otherwise(F.lit(1)).cast("long"),
+        "total_pages": F.when(pager, F.greatest(F.coalesce(F.array_max(numbers), F.lit(1)), F.lit(1))).otherwise(F.lit(1)).cast("long"),
+        "has_next": pager & ~F.col("has_span_next"),
+        "has_next_link": pager & F.col("has_a_next"),
+    }
+    return {name: column.alias(name) for name, column in columns.items()}
+
+
 def extract_pagination(parsed: DataFrame) -> DataFrame:
     """Per listing page with HTML: current page, claimed total, next-page markers."""
     listing = parsed.where((F.col("kind") == "listing") & ~F.col("failed"))
-    cur = F.col("current_text")
-    current = F.when(cur.isNotNull() & _all_digits(cur), cur.try_cast("long"))
-    numbers = F.transform(F.filter("page_links", lambda t: _all_digits(t)), lambda t: t.try_cast("long"))
-    pager = F.col("has_pager")
-    return listing.select(
-        "seq", "crawl_id",
-        F.when(pager, F.coalesce(current, F.lit(1))).otherwise(F.lit(1)).cast("long").alias("current_page"),
-        F.when(pager, F.greatest(F.coalesce(F.array_max(numbers), F.lit(1)), F.lit(1))).otherwise(F.lit(1))
-        .cast("long").alias("total_pages"),
-        (pager & ~F.col("has_span_next")).alias("has_next"),
-        (pager & F.col("has_a_next")).alias("has_next_link"),
-    )
+    return listing.select("seq", "crawl_id", *_pager_columns().values())
 
 
 def listing_pages(parsed: DataFrame) -> DataFrame:
@@ -186,12 +193,14 @@ def listing_pages(parsed: DataFrame) -> DataFrame:
     A failed fetch is a page with no card.
     """
     listing = parsed.where(F.col("kind") == "listing")
-    pager = extract_pagination(parsed).select("seq", "has_next", "has_next_link")
     cards = F.coalesce(F.col("cards"), F.array().cast(T.ArrayType(_CARD)))
     valid = F.filter(cards, lambda c: c["bid_id"] != "")
+    pager = _pager_columns()
     return (
-        listing.select("seq", "crawl_id", valid.alias("valid_cards"), F.col("error").isNotNull().alias("unread"))
-        .join(pager, "seq", "left")
+        listing.select(
+            "seq", "crawl_id", valid.alias("valid_cards"), F.col("error").isNotNull().alias("unread"),
+            pager["has_next"], pager["has_next_link"],
+        )
         .withColumn("page_cards", F.size("valid_cards").cast("long"))
         .fillna(False, ["has_next", "has_next_link"])
     )
@@ -214,11 +223,13 @@ def walk_listings(parsed: DataFrame, target_count: int | None = DEFAULT_TARGET_C
     if target_count is not None:
         ends = ends | (F.col("cards_through") >= target_count)
     marked = with_cum.withColumn("ends", ends & ~F.col("unread")).drop("unread")
-    stop = marked.where("ends").groupBy("crawl_id").agg(F.min("seq").alias("_stop_seq"))
-    visited = marked.join(stop, "crawl_id", "left").where(
+    stop = marked.groupBy("crawl_id").agg(
+        F.count(F.lit(1)).alias("_pages"), F.min(F.when(F.col("ends"), F.col("seq"))).alias("_stop_seq")
+    )
+    visited = join_group_stats(marked, stop, ["crawl_id"], "_pages", ["seq"]).where(
         F.col("_stop_seq").isNull() | (F.col("seq") <= F.col("_stop_seq"))
     )
-    return visited.drop("_stop_seq")
+    return visited.drop("_pages", "_stop_seq")
 
 
 def unreadable_pages(parsed: DataFrame) -> DataFrame:
@@ -300,55 +311,37 @@ def latest_detail_captures(store: DataFrame) -> DataFrame:
 def choose_captures(resolved: DataFrame, latest: DataFrame) -> DataFrame:
     """Per card: the capture that gives its result and the one that gives its evaluations.
 
-    Each card needs at most three URLs (target, alternate, bid link); they are
-    looked up in one join that splits URLs many cards point at. Without a result
-    URL the alternate is that of the bid link.
+    A card's page is its target URL. If that failed or shows no bid, the alternate of its
+    result page takes its place; so it does for the evaluations if the page was redirected
+    off the bid. Both URLs are looked up in one join that splits URLs many cards point at.
     """
-    alternate = F.when(
-        F.col("result_url") == "", F.replace(F.col("bid_url"), F.lit(RESULT_VIEW), F.lit(ALTERNATE_VIEW))
-    ).otherwise(F.col("alt_url"))
-    roles = F.array(
-        F.struct(F.lit("target").alias("role"), F.col("target_url").alias("url")),
-        F.struct(F.lit("alt").alias("role"), alternate.alias("url")),
-        F.struct(F.lit("bid").alias("role"), F.col("bid_url").alias("url")),
-    )
+    roles = F.array(*[F.struct(F.lit(r).alias("role"), F.col(f"{r}_url").alias("url")) for r in ("target", "alt")])
     lookups = resolved.select("seq", "card_pos", F.inline(roles)).where(F.col("url") != "")
     refs = lookups.groupBy("url").agg(F.count(F.lit(1)).alias("_refs"))
     stats = refs.join(latest, "url", "left")
     found = join_group_stats(lookups, stats, ["url"], "_refs", ["seq", "card_pos", "role"])
     per_card = found.groupBy("seq", "card_pos").agg(
-        *[F.max(F.when(F.col("role") == r, F.col("cap"))).alias(r) for r in ("target", "alt", "bid")]
+        *[F.max(F.when(F.col("role") == r, F.col("cap"))).alias(r) for r in ("target", "alt")]
     )
-    c = resolved.join(per_card, ["seq", "card_pos"], "left")
 
-    def failed(cap):
+    def failed(cap: Column) -> Column:
         return cap.isNull() | cap["failed"]
 
-    P, A, B = F.col("target"), F.col("alt"), F.col("bid")
-    switch = (failed(P) | ~F.coalesce(P["has_bid_content"], F.lit(False))) & F.col("result_url").contains(RESULT_VIEW)
-    used = F.when(switch, A).otherwise(P)
-    url1 = F.when(switch, F.col("alt_url")).otherwise(F.col("result_url"))
-    c = c.withColumn("_used", used).withColumn("_url1", url1)
+    def kept(cap: Column) -> Column:
+        return ~failed(cap) & ~cap["challenge"] & cap["valid_detail_url"]
+
+    target, alt = F.col("target"), F.col("alt")
+    has_alternate = F.col("result_url").contains(RESULT_VIEW)
+    switch = (failed(target) | ~target["has_bid_content"]) & has_alternate
+    c = resolved.join(per_card, ["seq", "card_pos"], "left").withColumn("_switch", switch)
+    c = c.withColumn("_used", F.when(F.col("_switch"), alt).otherwise(target))
     used = F.col("_used")
-    result_seq = F.when(~failed(used), used["seq"])
-    # Evaluations start from the (possibly rewritten) result URL, else the bid link.
-    from_result = F.col("_url1") != ""
-    E = F.when(from_result, F.when(switch, A).otherwise(P)).otherwise(B)
-    u = F.when(from_result, F.col("_url1")).otherwise(F.col("bid_url"))
-    c = c.withColumn("_e", E).withColumn("_u", u)
-    E, u = F.col("_e"), F.col("_u")
-    usable = ~failed(E) & ~F.coalesce(E["challenge"], F.lit(False))
-    valid = F.coalesce(E["valid_detail_url"], F.lit(False))
-    retry = usable & ~valid & u.contains(RESULT_VIEW)
-    retry_ok = ~failed(A) & ~F.coalesce(A["challenge"], F.lit(False)) & F.coalesce(A["valid_detail_url"], F.lit(False))
-    eval_seq = F.when(usable & valid, E["seq"]).when(retry & retry_ok, A["seq"])
-    final_url = F.when(retry, F.replace(u, F.lit(RESULT_VIEW), F.lit(ALTERNATE_VIEW))).otherwise(F.col("_url1"))
-    blank = F.col("target_url") == ""
+    retry = ~F.col("_switch") & has_alternate & ~failed(used) & ~used["challenge"] & ~used["valid_detail_url"]
     return c.select(
         "seq", "card_pos", "bid_id",
-        final_url.alias("result_url"),
-        F.when(~blank, result_seq).cast("long").alias("result_seq"),
-        F.when(~blank, eval_seq).cast("long").alias("eval_seq"),
+        F.when(F.col("_switch") | retry, F.col("alt_url")).otherwise(F.col("result_url")).alias("result_url"),
+        F.when(~failed(used), used["seq"]).cast("long").alias("result_seq"),
+        F.when(kept(used), used["seq"]).when(retry & kept(alt), alt["seq"]).cast("long").alias("eval_seq"),
     )
 
 
@@ -375,14 +368,18 @@ def _last_index(roles: Column, role: str) -> Column:
     return F.array_max(F.transform(roles, lambda r, i: F.when(r == role, i)))
 
 
+def _column_roles() -> list[Column]:
+    roles = F.transform("headers", _role)
+    return [_last_index(roles, r).cast("int").alias(f"{r}_col") for r, _ in _ROLE_WORDS]
+
+
+def _vendor_tables(parsed: DataFrame) -> DataFrame:
+    return parsed.where((F.col("kind") == "detail") & F.col("panel").isNotNull())
+
+
 def locate_vendor_tables(parsed: DataFrame) -> DataFrame:
     """Per detail page with a vendor table: its panel, headers and column roles."""
-    tables = parsed.where((F.col("kind") == "detail") & F.col("panel").isNotNull())
-    roles = F.transform("headers", _role)
-    return tables.select(
-        "seq", "panel", "headers",
-        *[_last_index(roles, r).cast("int").alias(f"{r}_col") for r, _ in _ROLE_WORDS],
-    )
+    return _vendor_tables(parsed).select("seq", "panel", "headers", *_column_roles())
 
 
 def _cell(cells: Column, idx: Column) -> Column:
@@ -391,7 +388,7 @@ def _cell(cells: Column, idx: Column) -> Column:
 
 def extract_evaluations(parsed: DataFrame) -> DataFrame:
     """Every named vendor row of each detail page's vendor table, in table order."""
-    tables = locate_vendor_tables(parsed).join(parsed.select("seq", "rows"), "seq")
+    tables = _vendor_tables(parsed).select("seq", "rows", *_column_roles())
     rows = tables.select(
         "seq", "name_col", "price_col", "rank_col", "status_col",
         F.posexplode("rows").alias("row_pos", "cells"),
@@ -431,14 +428,14 @@ def extract_results(parsed: DataFrame, evaluations: DataFrame) -> DataFrame:
 
 # Assembly --------------------------------------------------------------------------
 
-def walked_cards(parsed: DataFrame) -> DataFrame:
+def walked_cards(parsed: DataFrame, portal: Portal = PORTAL) -> DataFrame:
     """All cards of each crawl's walk, with no count limit, and their links."""
     walk = take_listings(parsed, None)
     cards = walk.select(
         "crawl_id", "rank", "seq", "card_pos", "bid_id",
         *[F.col("c")[f].alias(f) for f in ("href", "title", "quantity", "buyer", "start_date", "end_date")],
     )
-    return resolve_bid_urls(cards)
+    return resolve_bid_urls(cards, portal)
 
 
 def bid_entries(walk_choices: DataFrame) -> DataFrame:
@@ -573,3 +570,34 @@ def url_retry_stats(store: DataFrame) -> DataFrame:
         "url", "captures", "failed", "challenges", "login_redirects", "with_bid_content", "latest_seq",
         (~F.col("_latest.failed") & F.col("_latest.has_bid_content")).alias("latest_usable"),
     )
+
+
+def refetch_worklist(resolved: DataFrame, store: DataFrame) -> DataFrame:
+    """Target pages of cards without readable evaluations: one row per page, with the bids
+    that need it, how often it was fetched, the latest fetch and why that was of no use.
+
+    A page and its alternate count as one. A page that was read but has no vendor table
+    is done, and not listed.
+    """
+    chosen = choose_captures(resolved, latest_detail_captures(store)).select("seq", "card_pos", "eval_seq")
+    open_cards = resolved.join(chosen, ["seq", "card_pos"]).where(
+        F.col("eval_seq").isNull() & (strip_unicode(F.col("target_url")) != "")
+    )
+    wanted = open_cards.groupBy("target_url").agg(
+        F.array_sort(F.collect_set("bid_id")).alias("bid_ids")
+    )
+    reason = (
+        F.when(F.col("failed"), "failed").when(F.col("challenge"), "challenge").when(F.col("login_redirect"), "login")
+        .when(F.col("home_redirect"), "home").otherwise("other")
+    )
+    fetches = store.where(F.col("kind") == "detail").groupBy("url").agg(
+        F.count(F.lit(1)).alias("attempts"), F.max(F.struct("seq", reason.alias("reason"))).alias("last")
+    )
+    urls = F.array_distinct(F.array("target_url", F.replace("target_url", F.lit(RESULT_VIEW), F.lit(ALTERNATE_VIEW))))
+    met = wanted.select("target_url", F.explode(urls).alias("url")).join(fetches, "url").groupBy("target_url").agg(
+        F.sum("attempts").alias("attempts"), F.max("last").alias("last")
+    )
+    return wanted.join(met, "target_url", "left").select(
+        "target_url", "bid_ids", F.coalesce("attempts", F.lit(0)).alias("attempts"), F.col("last.seq").alias("last_seq"),
+        F.coalesce("last.reason", F.lit("never_fetched")).alias("reason"),
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenderlens.operators import pages
+from tenderlens.operators.pages import Portal
 from tenderlens.operators.skew import materialize
 from tenderlens.plans.processing import CARD_KEY, processed_rows, write_and_read_back
 from tenderlens.schemas import BID_FIELDS
@@ -22,14 +23,14 @@ def captures(spark: SparkSession, folder: str) -> DataFrame:
 class Extraction:
     """The stages of extraction over one capture store (see ``pages.capture_store``)."""
 
-    def __init__(self, store: DataFrame):
-        self.parsed = store
+    def __init__(self, store: DataFrame, portal: Portal = pages.PORTAL):
+        self.parsed, self.portal = store, portal
         self._walk_choices = None
 
     @classmethod
-    def from_captures(cls, caps: DataFrame) -> "Extraction":
+    def from_captures(cls, caps: DataFrame, portal: Portal = pages.PORTAL) -> "Extraction":
         """Parse and check every capture once, keeping the compact store."""
-        return cls(materialize(pages.capture_store(caps)))
+        return cls(materialize(pages.capture_store(caps, portal)), portal)
 
     def classified(self) -> DataFrame:
         return pages.classify_captures(self.parsed)
@@ -48,7 +49,7 @@ class Extraction:
         return self._walk_choices
 
     def _choose(self) -> DataFrame:
-        cards = pages.walked_cards(self.parsed)
+        cards = pages.walked_cards(self.parsed, self.portal)
         latest = pages.latest_detail_captures(self.parsed)
         choices = pages.choose_captures(cards, latest).select(
             "seq", "card_pos", F.col("result_url").alias("chosen_result_url"), "result_seq", "eval_seq"
@@ -74,33 +75,39 @@ def _extraction(spark: SparkSession, folder: str) -> Extraction:
     return Extraction.from_captures(captures(spark, folder))
 
 
+def _pages(spark: SparkSession, folder: str, kind: str | None = None) -> DataFrame:
+    """The capture store for a job that reads it once; only pages of ``kind`` are read, if given."""
+    caps = captures(spark, folder)
+    return pages.capture_store(caps if kind is None else caps.where(F.col("kind") == kind))
+
+
 def extract_listing_cards(spark: SparkSession, folder: str) -> DataFrame:
-    return pages.extract_listing_cards(_extraction(spark, folder).parsed)
+    return pages.extract_listing_cards(_pages(spark, folder, "listing"))
 
 
 def resolve_bid_urls(spark: SparkSession, folder: str) -> DataFrame:
-    cards = pages.extract_listing_cards(_extraction(spark, folder).parsed)
+    cards = pages.extract_listing_cards(_pages(spark, folder, "listing"))
     return pages.resolve_bid_urls(cards).select(
         "seq", "card_pos", "bid_id", "bid_url", "numeric_id", "result_url", "alt_url", "target_url"
     )
 
 
 def extract_pagination(spark: SparkSession, folder: str) -> DataFrame:
-    return pages.extract_pagination(_extraction(spark, folder).parsed)
+    return pages.extract_pagination(_pages(spark, folder, "listing"))
 
 
 def take_listings(spark: SparkSession, folder: str, target_count: int = pages.DEFAULT_TARGET_COUNT) -> DataFrame:
-    return pages.take_listings(_extraction(spark, folder).parsed, target_count).select(
+    return pages.take_listings(materialize(_pages(spark, folder, "listing")), target_count).select(
         "crawl_id", "rank", "seq", "card_pos", "bid_id"
     )
 
 
 def filter_awarded_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return pages.filter_awarded_pages(_extraction(spark, folder).parsed)
+    return pages.filter_awarded_pages(_pages(spark, folder, "listing"))
 
 
 def classify_captures(spark: SparkSession, folder: str) -> DataFrame:
-    return _extraction(spark, folder).classified()
+    return pages.classify_captures(_pages(spark, folder))
 
 
 def choose_captures(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,16 +117,23 @@ def choose_captures(spark: SparkSession, folder: str) -> DataFrame:
     return pages.choose_captures(cards, latest)
 
 
+def refetch_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """The detail pages that a next crawl must fetch again, with the reason."""
+    ex = _extraction(spark, folder)
+    cards = pages.resolve_bid_urls(pages.extract_listing_cards(ex.parsed))
+    return pages.refetch_worklist(materialize(cards), ex.parsed)
+
+
 def locate_vendor_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return pages.locate_vendor_tables(_extraction(spark, folder).parsed)
+    return pages.locate_vendor_tables(_pages(spark, folder, "detail"))
 
 
 def extract_evaluations(spark: SparkSession, folder: str) -> DataFrame:
-    return _extraction(spark, folder).evaluations()
+    return pages.extract_evaluations(_pages(spark, folder, "detail"))
 
 
 def extract_results(spark: SparkSession, folder: str) -> DataFrame:
-    return _extraction(spark, folder).results()
+    return Extraction(materialize(_pages(spark, folder, "detail"))).results()
 
 
 def extraction_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,14 +153,19 @@ def _records_as_columns(records: DataFrame) -> DataFrame:
     )
 
 
-def crawl_to_raw_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Nested records per crawl from captured pages, written as raw JSON and read back."""
-    path = run_folder(spark, "crawl_to_raw_records") + "/raw"
-    raw_json.write_records(_extraction(spark, folder).records(), path)
+def raw_records(spark: SparkSession, caps: DataFrame, path: str, portal: Portal = pages.PORTAL) -> DataFrame:
+    """Nested records per crawl from captured pages of a portal, written as raw JSON,
+    overwriting ``path``, and read back."""
+    raw_json.write_records(Extraction.from_captures(caps, portal).records(), path)
     back = raw_json.read_records(spark, path, [("crawl_id", T.StringType()), ("pos", T.LongType())])
     return _records_as_columns(back)
 
 
+def crawl_to_raw_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Nested records per crawl from the captures table."""
+    return raw_records(spark, captures(spark, folder), run_folder(spark, "crawl_to_raw_records") + "/raw")
+
+
 def crawl_to_report(spark: SparkSession, folder: str) -> DataFrame:
     """Captured pages to nested records, processed rows and the summary report."""
     from tenderlens.plans.record_jobs import report_from_rows
@@ -161,24 +180,21 @@ def crawl_to_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def crawl_capture_health(spark: SparkSession, folder: str) -> DataFrame:
-    ex = _extraction(spark, folder)
-    return pages.crawl_capture_health(ex.parsed)
+    return pages.crawl_capture_health(_pages(spark, folder))
 
 
 def listing_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    return pages.listing_repeats(pages.extract_listing_cards(_extraction(spark, folder).parsed))
+    return pages.listing_repeats(pages.extract_listing_cards(_pages(spark, folder, "listing")))
 
 
 def url_retry_stats(spark: SparkSession, folder: str) -> DataFrame:
-    ex = _extraction(spark, folder)
-    return pages.url_retry_stats(ex.parsed)
+    return pages.url_retry_stats(_pages(spark, folder, "detail"))
 
 
 def crawl_walk_summary(spark: SparkSession, folder: str) -> DataFrame:
-    ex = _extraction(spark, folder)
-    return pages.crawl_walk_summary(ex.parsed)
+    return pages.crawl_walk_summary(materialize(_pages(spark, folder, "listing")))
 
 
 def unreadable_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Captures whose HTML could not be parsed, with the error."""
-    return pages.unreadable_pages(_extraction(spark, folder).parsed)
+    return pages.unreadable_pages(_pages(spark, folder))

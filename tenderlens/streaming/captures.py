@@ -165,8 +165,8 @@ def hourly_health_updates(stream: DataFrame, lateness: str = "3 days") -> DataFr
     """Per crawl and hour of fetched_at: captures, failed fetches, challenges and
     login redirects, as a watermarked streaming aggregation."""
     url = F.col("final_url")
-    login = url.contains("sso." + pages.PORTAL_DOMAIN) | (
-        url.contains(pages.PORTAL_DOMAIN) & ~url.contains(pages.PORTAL_HOST)
+    login = url.contains("sso." + pages.PORTAL.domain) | (
+        url.contains(pages.PORTAL.domain) & ~url.contains(pages.PORTAL.host)
     )
     flagged = with_challenge(
         stream.select(
