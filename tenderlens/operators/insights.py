@@ -7,31 +7,40 @@ left out of groups. Orders among equal counts are broken by name.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlens.functions import round2
 from tenderlens.operators.anomalies import lowest_two_prices, positive
 from tenderlens.operators.quantiles import exact_median
+from tenderlens.operators.skew import materialize
+from tenderlens.schemas import REPORT_TYPE
 
 ROW_KEYS = ("rec_seq", "pos", "line_id", "crawl_id", "card_rank")
-
-
-def _one_row(spark: SparkSession, **cols: Column) -> DataFrame:
-    return spark.range(1).select(*[c.alias(name) for name, c in cols.items()])
+#: The columns that report figures are made of, besides the anomaly flags.
+FIGURE_COLUMNS = ("bid_id", "category", "vendor_name", "vendor_price", "winner_name")
 
 
 def report_columns(rows: DataFrame) -> list[str]:
     return [c for c in rows.columns if c not in ROW_KEYS]
 
 
-def overview(rows: DataFrame) -> DataFrame:
-    """total_bids (distinct non-null ids), total_rows and the column list."""
-    cols = report_columns(rows)
+def figure_rows(rows: DataFrame) -> DataFrame:
+    """The columns of ``rows`` that report figures need, written once for all figures."""
+    kept = [c for c in rows.columns if c in FIGURE_COLUMNS or c in anomaly_columns(rows)]
+    return materialize(rows.select(F.lit(True).alias("row"), *kept))
+
+
+def overview(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """total_bids (distinct non-null ids; 0 without that column), total_rows and the column
+    list (``columns``, if ``rows`` are only some of them)."""
+    cols = report_columns(rows) if columns is None else columns
+    bid_id = F.col("bid_id") if "bid_id" in rows.columns else F.lit(None)
     return rows.agg(
-        F.count_distinct("bid_id").alias("total_bids"),
+        F.count_distinct(bid_id).alias("total_bids"),
         F.count(F.lit(1)).alias("total_rows"),
     ).select(
         "total_bids", "total_rows",
@@ -165,50 +174,49 @@ def top_categories(rows: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
-def _ordered_array(df: DataFrame, sort_keys: Sequence[Column], fields: Sequence[str]) -> Column:
-    """All rows of ``df`` as one array of structs in the order of ``sort_keys``."""
-    keyed = df.select(
-        F.struct(*[k.alias(f"k{i}") for i, k in enumerate(sort_keys)], *fields).alias("e")
-    )
-    arr = keyed.agg(F.array_sort(F.collect_list("e")).alias("a"))
-    return arr.select(
-        F.transform("a", lambda e: F.struct(*[e[f].alias(f) for f in fields]))
-    ).scalar()
-
-
-def summary_report(rows: DataFrame) -> DataFrame:
-    """The one-row report: overview, competition, pricing, vendors, categories, anomalies."""
-    spark = rows.sparkSession
-    ov = overview(rows)
-    gap = price_gap_stats(rows)
-    winners = repeat_winners(rows)
-    cats = category_distribution(rows)
-    anomaly_cols = anomaly_columns(rows)
-    winner_list = _ordered_array(
-        winners, [F.negative("win_count"), F.col("vendor_name")], ["vendor_name", "win_count", "bid_ids"]
-    )
-    cat_list = _ordered_array(cats, [F.negative("bid_count"), F.col("category")], ["category", "bid_count"])
-    if anomaly_cols:
-        anomalies = rows.agg(
-            F.create_map(*[x for c in anomaly_cols for x in (F.lit(c), F.count_if(F.col(c)))])
-        ).scalar()
-    else:
-        anomalies = F.lit(None).cast("map<string,bigint>")
-    return _one_row(
-        spark,
-        overview=ov.select(F.struct("total_bids", "total_rows", "columns")).scalar(),
-        competition=F.struct(multi_bidder_share(rows).scalar().alias("multi_bidder_percentage")),
-        pricing=F.struct(gap.select(F.struct("average", "median", "min", "max")).scalar().alias("l1_l2_gap")),
-        vendors=F.struct(
-            F.coalesce(winner_list, F.array().cast(
-                "array<struct<vendor_name:string,win_count:bigint,bid_ids:array<string>>>"
-            )).alias("repeat_winners")
-        ),
-        categories=F.coalesce(
-            F.map_from_entries(cat_list), F.create_map().cast("map<string,bigint>")
-        ),
-        anomalies=anomalies,
-    )
+def _listed(rows: DataFrame, count: str, name: str) -> DataFrame:
+    """All rows as one array of structs, the greatest ``count`` first, then by ``name``."""
+    order = F.struct(F.negative(count).alias("minus"), F.col(name).alias("name"), F.struct(*rows.columns).alias("row"))
+    return rows.agg(F.transform(F.array_sort(F.collect_list(order)), lambda e: e["row"]).alias("listed"))
+
+
+def summary_report(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The one-row report: overview, competition, pricing, vendors, categories, anomalies.
+
+    A figure whose columns ``rows`` lacks is 0, an empty list or an empty map; anomalies is
+    null without anomaly columns. ``columns`` is the column list that the report shows, if
+    ``rows`` are only some of them. The figures are put together on an executor.
+    """
+    absent = {
+        "competition": F.struct(F.lit(0.0).alias("multi_bidder_percentage")),
+        "pricing": F.struct(F.struct(*[F.lit(0.0).alias(c) for c in ("average", "median", "min", "max")]).alias("l1_l2_gap")),
+        "vendors": F.struct(F.array().cast(REPORT_TYPE["vendors"].dataType["repeat_winners"].dataType).alias("repeat_winners")),
+        "categories": F.create_map().cast("map<string,bigint>"),
+        "anomalies": F.lit(None).cast("map<string,bigint>"),
+    }
+    parts = [overview(rows, columns).select(F.struct("total_bids", "total_rows", "columns").alias("overview"))]
+    have = "bid_id" in rows.columns
+    if have and "vendor_name" in rows.columns:
+        parts.append(multi_bidder_share(rows).select(F.struct("multi_bidder_percentage").alias("competition")))
+    if have and "vendor_price" in rows.columns:
+        gap = F.struct("average", "median", "min", "max").alias("l1_l2_gap")
+        parts.append(price_gap_stats(rows).select(F.struct(gap).alias("pricing")))
+    if have and "winner_name" in rows.columns:
+        winners = _listed(repeat_winners(rows), "win_count", "vendor_name")
+        parts.append(winners.select(F.struct(F.col("listed").alias("repeat_winners")).alias("vendors")))
+    if have and "category" in rows.columns:
+        categories = _listed(category_distribution(rows), "bid_count", "category")
+        parts.append(categories.select(F.map_from_entries("listed").alias("categories")))
+    if flags := anomaly_columns(rows):
+        totals = F.create_map(*[x for c in flags for x in (F.lit(c), F.count_if(F.col(c)))])
+        parts.append(rows.agg(totals.alias("anomalies")))
+    together = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    found = together.agg(*[F.first(c, ignorenulls=True).alias(c) for c in together.columns])
+    return found.select("overview", *[F.coalesce(c, other).alias(c) if c in found.columns else other.alias(c) for c, other in absent.items()])
+
+
+#: What the two run summaries below are made of.
+SUMMARY_COLUMNS = ("bid_id", "vendor_name", "vendor_price", "is_complete", "is_duplicate", "anomaly_count")
 
 
 def processing_summary(processed: DataFrame) -> DataFrame:

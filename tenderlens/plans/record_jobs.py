@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlens.operators import analytics, anomalies, cleaning, insights
+from tenderlens.operators import analytics, anomalies, cleaning, co_bidding, dashboard, insights
 from tenderlens.operators.records import flatten_bids as flatten
-from tenderlens.operators.skew import spread_for_cpu
+from tenderlens.operators.skew import materialize, spread_for_cpu
 from tenderlens.plans.processing import processed_rows, write_and_read_back
 from tenderlens.schemas import FLAT_COLUMNS
-from tenderlens.sources.processed_csv import write_csv
+from tenderlens.sources.processed_csv import header_schema, write_csv
+from tenderlens.sources.processed_csv import read_processed as read_csv_with_missing
 from tenderlens.sources.report_json import read_report, write_report
 from tenderlens.sources.tables import read_table
 from tenderlens.workspace import run_folder
@@ -87,7 +88,7 @@ def flag_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_bids(spark: SparkSession, folder: str) -> DataFrame:
     """The whole cleaning step, written as CSV; returns the cleaned rows."""
-    cleaned = cleaned_rows(spark, folder)
+    cleaned = materialize(cleaned_rows(spark, folder))
     write_csv(cleaned, run_folder(spark, "clean_bids") + "/cleaned")
     return cleaned
 
@@ -127,8 +128,9 @@ def process_records(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = run_folder(spark, "process_records")
     rows = write_and_read_back(spark, processed(spark, folder), out + "/processed", missing_as_null=False)
-    insights.processing_summary(rows).write.mode("overwrite").json(out + "/processing_summary")
-    insights.price_statistics(rows).write.mode("overwrite").json(out + "/price_statistics")
+    figures = materialize(rows.select(*insights.SUMMARY_COLUMNS))
+    insights.processing_summary(figures).write.mode("overwrite").json(out + "/processing_summary")
+    insights.price_statistics(figures).write.mode("overwrite").json(out + "/price_statistics")
     return rows
 
 
@@ -170,7 +172,7 @@ def anomaly_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_report(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.summary_report(processed_read_back(spark, folder, "summary_report"))
+    return _summary(processed_read_back(spark, folder, "summary_report"))
 
 
 def competition_band(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,16 +187,29 @@ def top_categories(spark: SparkSession, folder: str) -> DataFrame:
     return insights.top_categories(processed_read_back(spark, folder, "top_categories"))
 
 
+def _summary(rows: DataFrame) -> DataFrame:
+    return insights.summary_report(insights.figure_rows(rows), insights.report_columns(rows))
+
+
 def report_from_rows(spark: SparkSession, rows: DataFrame, out: str) -> DataFrame:
     """Build the report from read-back rows, write it and its console figures, and
-    return the report parsed back from the written JSON."""
-    write_report(insights.summary_report(rows), out + "/report")
-    insights.competition_band(rows).write.mode("overwrite").json(out + "/competition_band")
-    insights.top_repeat_winners(rows).write.mode("overwrite").json(out + "/top_repeat_winners")
-    insights.top_categories(rows).write.mode("overwrite").json(out + "/top_categories")
+    return the report parsed back from the written JSON. The rows are read once."""
+    figures = insights.figure_rows(rows)
+    write_report(insights.summary_report(figures, insights.report_columns(rows)), out + "/report")
+    insights.competition_band(figures).write.mode("overwrite").json(out + "/competition_band")
+    insights.top_repeat_winners(figures).write.mode("overwrite").json(out + "/top_repeat_winners")
+    insights.top_categories(figures).write.mode("overwrite").json(out + "/top_categories")
     return read_report(spark, out + "/report")
 
 
+def report_existing_folder(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """The report over a folder of processed CSV files, whichever columns their header names,
+    written as one JSON object in ``out`` and parsed back."""
+    rows = read_csv_with_missing(spark, path, header_schema(spark, path))
+    write_report(_summary(rows), out)
+    return read_report(spark, out)
+
+
 def insights_report(spark: SparkSession, folder: str) -> DataFrame:
     """Processed rows to CSV, read back, report built and written as one JSON object."""
     out = run_folder(spark, "insights_report")
@@ -206,7 +221,7 @@ def write_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The report written as one JSON object and parsed back."""
     out = run_folder(spark, "write_report")
     rows = write_and_read_back(spark, processed(spark, folder), out + "/processed")
-    write_report(insights.summary_report(rows), out + "/report")
+    write_report(_summary(rows), out + "/report")
     return read_report(spark, out + "/report")
 
 
@@ -221,15 +236,13 @@ def price_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaning_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.cleaning_profile(records(spark, folder), cleaned_rows(spark, folder))
+    return insights.cleaning_profile(records(spark, folder), materialize(cleaned_rows(spark, folder)))
 
 
 def anomaly_profile(spark: SparkSession, folder: str) -> DataFrame:
     return insights.anomaly_profile(processed(spark, folder))
 
 
-
-
 # Runs, history and further analyses --------------------------------------------
 
 def upsert_latest_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,6 +271,18 @@ def current_state_report(spark: SparkSession, folder: str) -> DataFrame:
     return report_from_rows(spark, rows, out)
 
 
+def anomaly_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Bids and their flags by opening month and category, over the latest scrape of each bid."""
+    from tenderlens.operators.history import latest_records
+
+    return dashboard.anomaly_dashboard(processed_rows(latest_records(records(spark, folder)), ["rec_seq"]))
+
+
+def co_bidding_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendors that keep quoting on the same bids, and how often each wins there."""
+    return co_bidding.co_bidding_pairs(processed(spark, folder))
+
+
 def suspicious_awards(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.suspicious_awards(processed(spark, folder))
 

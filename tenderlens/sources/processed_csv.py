@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tenderlens.schemas import processed_schema
+
 # Text values read as missing: the empty string and these tokens, case-sensitive.
 MISSING_TOKENS = [
     "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND",
@@ -62,3 +64,11 @@ def read_processed(spark: SparkSession, path: str, schema: T.StructType) -> Data
             for c in _text_columns(schema)
         }
     )
+
+
+def header_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The columns that the header of an existing CSV folder names, in their order; those
+    of processed rows have their types, any other is text."""
+    types = {f.name: f.dataType for f in processed_schema().fields}
+    names = spark.read.options(**_CSV_OPTIONS).csv(path).columns
+    return T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in names])
