@@ -253,34 +253,3 @@ def firm_key(name: F.Column) -> F.Column:
     s = F.regexp_replace(s, r"(?<![\p{L}\p{M}\p{N}])(?:" + words + r")+(?![\p{L}\p{M}\p{N}])", " ")
     s = F.regexp_replace(s, r"( +and)? *$", "")
     return F.btrim(F.regexp_replace(s, " +", " "), F.lit(" "))
-
-
-def vendor_entity_resolution(flat: DataFrame) -> DataFrame:
-    """Normalised vendor names that share a firm key, as candidate entities.
-
-    Only keys that gather two or more normalised names are returned: these are
-    the spellings normalisation alone leaves apart. The key is computed once per
-    distinct name.
-    """
-    rows = flat.select(
-        normalize_name(F.col("vendor_name")).alias("norm"), F.col("vendor_name").alias("raw"), "bid_id"
-    ).where(~F.col("norm").isin("", "none"))
-    names = rows.groupBy("norm").agg(
-        F.count(F.lit(1)).alias("_rows"), F.count_distinct("raw").alias("_raw")
-    )
-    keyed = names.withColumn("entity_key", firm_key(F.col("norm"))).where(F.col("entity_key") != "")
-    entities = keyed.groupBy("entity_key").agg(
-        F.array_sort(F.collect_list("norm")).alias("vendor_names"),
-        F.count(F.lit(1)).alias("names"),
-        F.sum("_raw").alias("raw_spellings"),
-        F.sum("_rows").alias("quote_rows"),
-    ).where(F.col("names") >= 2)
-    bids = (
-        rows.select("norm", "bid_id").distinct()
-        .join(keyed.select("norm", "entity_key"), "norm")
-        .select("entity_key", "bid_id").distinct()
-        .groupBy("entity_key").agg(F.count(F.lit(1)).alias("bids"))
-    )
-    return entities.join(bids, "entity_key").select(
-        "entity_key", "vendor_names", "names", "raw_spellings", "quote_rows", "bids"
-    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlens.operators import analytics, anomalies, cleaning, co_bidding, dashboard, insights
+from tenderlens.operators import analytics, anomalies, cleaning, co_bidding, dashboard, firms, insights
 from tenderlens.operators.records import flatten_bids as flatten
 from tenderlens.operators.skew import materialize, spread_for_cpu
 from tenderlens.plans.processing import processed_rows, write_and_read_back
@@ -346,5 +346,10 @@ def approx_gap_median_by_category(spark: SparkSession, folder: str) -> DataFrame
 
 
 def vendor_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
-    """Vendor spellings grouped into candidate firms beyond name normalisation."""
-    return analytics.vendor_entity_resolution(flat_rows(spark, folder))
+    """Every spelling of a vendor name with the firm it denotes, beyond name normalisation."""
+    return firms.vendor_firms(flat_rows(spark, folder))
+
+
+def vendor_resolution_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How well spellings are grouped into firms, by the tax numbers of registered sellers."""
+    return firms.resolution_quality(vendor_entity_resolution(spark, folder), read_table(spark, folder, "seller_registry"))
