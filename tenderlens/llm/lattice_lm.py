@@ -45,8 +45,8 @@ START = "▁"
 COUNTED = 400_000
 SMOOTHING = 0.1
 DISCOUNT = 0.75
-#: rounds of the piece estimates
-ROUNDS = 4
+#: rounds in which the given scores are fitted to the corpus; further ones change little
+ROUNDS = 1
 
 
 def spelled(char: str) -> tuple[str, ...]:
@@ -60,20 +60,25 @@ class Lattice:
     def __init__(self, pieces: dict[str, float]):
         self.pieces = pieces
         self.longest = max(map(len, pieces))
+        #: every beginning of a piece; None for those that are no piece
+        self.begun = {piece[:end]: None for piece in pieces for end in range(1, len(piece))} | pieces
 
     def forward(self, text: str) -> list[float]:
         """The log probability of each prefix of ``text``."""
-        known, longest, exp, reach = self.pieces.get, self.longest, math.exp, [0.0]
-        for end in range(1, len(text) + 1):
-            ways = [
-                reach[start] + p
-                for start in range(end - longest if end > longest else 0, end)
-                if (p := known(text[start:end])) is not None
-            ]
-            if text[end - 1] not in self.pieces:
-                ways.append(reach[end - 1] + sum(map(self.pieces.__getitem__, spelled(text[end - 1]))))
-            best = max(ways)
-            reach.append(best if len(ways) == 1 else best + math.log(sum([exp(way - best) for way in ways])))
+        begun, exp, size, reach = self.begun, math.exp, len(text), [0.0]
+        ways: list[list[float]] = [[] for _ in range(size + 1)]
+        for start in range(size):
+            here = reach[start]
+            for end in range(start + 1, size + 1):
+                if (piece := text[start:end]) not in begun:
+                    break
+                if (p := begun[piece]) is not None:
+                    ways[end].append(here + p)
+            if text[start] not in self.pieces:
+                ways[start + 1].append(here + sum(map(self.pieces.__getitem__, spelled(text[start]))))
+            found = ways[start + 1]
+            best = max(found)
+            reach.append(best if len(found) == 1 else best + math.log(sum([exp(way - best) for way in found])))
         return reach
 
     def log_probability(self, word: str) -> float:

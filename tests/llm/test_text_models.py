@@ -88,7 +88,7 @@ def test_pieces_are_fitted_on_every_distinct_word(spark):
     pieces = dict.fromkeys(["▁", *"0123456789abcdef", "5d", "▁5d", "dbf", *(f"<0x{b:02X}>" for b in range(256))], math.log(1 / 276))
     counts = spark.createDataFrame([(w, 1) for w in ["", *words]], "word string, n long")
     expected = pieces
-    for _ in range(4):
+    for _ in range(lattice_lm.ROUNDS):
         lattice, uses = lattice_lm.Lattice(expected), dict.fromkeys(pieces, 0.0)
         for word in words:
             lattice.add_uses(word, uses)
