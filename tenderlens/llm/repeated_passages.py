@@ -191,6 +191,6 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's size before and after, with a digest of the words it keeps."""
     cut = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
-    words = F.regexp_replace(F.regexp_replace("own.text", r"^[ \t-\r]+|[ \t-\r]+$", ""), r"[ \t-\r]+", " ")
+    words = F.regexp_replace(F.regexp_replace("own.text", r"^[ \t-\r]+|[ \t-\r]+\z", ""), r"[ \t-\r]+", " ")
     digest = F.sha2(F.coalesce(words, F.lit("")).cast("binary"), 256)
     return cut.select("own.doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
