@@ -32,9 +32,10 @@ from tenderlens.sources.tables import read_table
 UNDETERMINED = "und"
 #: bytes before a coded byte that may serve as its context
 ORDER = 4
-#: bounds of the labelled sample: rows per language, and characters of each
+#: bound of the labelled sample: distinct texts per language
 ROWS_PER_LANGUAGE = 1500
-CHARS_PER_ROW = 20_000
+#: what a worker keeps: bytes of words, and coded bytes with their contexts
+WORD_BYTES, WINDOWS = 2_000_000, 150_000
 
 Tree = dict[bytes, dict[int, int]]
 
@@ -71,8 +72,8 @@ def code_length(tree: Tree, context: bytes, byte: int) -> float:
 def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> dict[str, Tree]:
     """A context tree for each non-null ``lang`` of ``labelled`` (text, lang).
 
-    Fitted on a bounded sample: at most ``rows_per_language`` rows of a language,
-    chosen by a hash of their text, and ``CHARS_PER_ROW`` characters of each.
+    Fitted on a bounded sample: at most ``rows_per_language`` distinct texts of a language,
+    chosen by a hash and read whole.
     """
     known = labelled.select("lang", "text").where("lang is not null and text is not null")
     sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
@@ -85,7 +86,8 @@ def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> di
     by_draw = Window.partitionBy("lang").orderBy("draw")
     sample = (
         known.where(F.pmod(draw, F.lit(1_000_000)) < share * 1_000_000)
-        .select("lang", draw.alias("draw"), F.lower(F.substring("text", 1, CHARS_PER_ROW)).alias("text"))
+        .select("lang", draw.alias("draw"), F.lower("text").alias("text"))
+        .dropDuplicates(["lang", "draw"])
         .withColumn("nth", F.row_number().over(by_draw))
         .where(F.col("nth") <= rows_per_language)
         .select("lang", "text")
@@ -102,11 +104,11 @@ class LanguageScorer:
     def __init__(self, trees: dict[str, Tree]):
         self.langs, self.trees = list(trees), list(trees.values())
         self.windows: dict[bytes, tuple[float, ...]] = {}
-        self.words = WordTable(self.word_bits, max(1, len(trees)), np.float32)
+        self.words = WordTable(self.word_bits, max(1, len(trees)), np.float32, WORD_BYTES)
 
     def word_bits(self, word: bytes) -> list[float]:
         coded, found = b" " + word + b" ", []
-        if len(self.windows) > 500_000:
+        if len(self.windows) > WINDOWS:
             self.windows.clear()
         for end in range(2, len(coded) + 1):
             window = coded[end - ORDER - 1 if end > ORDER else 0 : end]

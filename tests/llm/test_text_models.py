@@ -62,6 +62,20 @@ def test_code_lengths_are_a_distribution():
         assert total == pytest.approx(1)
 
 
+def test_texts_take_the_sum_of_their_bytes_code_lengths(monkeypatch):
+    monkeypatch.setattr(language_id, "WINDOWS", 5)  # made small, so that a worker forgets what it kept
+    trees = {"en": language_id.context_tree({b"the": 3, b"then": 1}), "de": language_id.context_tree({b"das": 2, b"den": 1})}
+    scorer = language_id.LanguageScorer(trees)
+    for text in ("the den", "then das x", "é the"):
+        bits = []
+        for tree in trees.values():
+            coded = [b" " + word + b" " for word in text.encode().split()]
+            bits.append(sum(language_id.code_length(tree, w[max(0, i - 4) : i], w[i]) for w in coded for i in range(1, len(w))))
+        lang, score = scorer.predict(text)
+        assert lang == list(trees)[bits.index(min(bits))]
+        assert score == pytest.approx(1 / sum(2 ** (min(bits) - b) for b in bits), rel=1e-4)
+
+
 def test_languages_are_told_apart(spark):
     english, german = "the house and the garden of this man", "das haus und der garten von diesem mann"
     learned = spark.createDataFrame([("en", english), ("de", german), (None, "x"), ("de", None)], "lang string, text string")
