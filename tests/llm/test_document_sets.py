@@ -167,3 +167,11 @@ def test_url_rules(spark, url, host, path, rule):
     pages = spark.createDataFrame([(1, url)], "page_id long, url string")
     row = url_filter.judge_urls(pages).first()
     assert (row.host, row.path, row.rule) == (host, path, rule)
+
+
+def test_digest_keeps_separators_that_are_no_white_space_of_words(spark, scratch):
+    texts = [None, " a  b \x85", "a ", "\ta\nb \n"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(scratch + "/documents.parquet")
+    found = {r.doc_id: r.kept_sha256 for r in repeated_passages.documents_without_repeats(spark, scratch).collect()}
+    words = [b" ".join((t or "").encode().split()) for t in texts]
+    assert found == {i: hashlib.sha256(w).hexdigest() for i, w in enumerate(words)}
