@@ -89,12 +89,29 @@ def in_blocks(rows: DataFrame) -> DataFrame:
     return rows.join(shared, "file").select("file", F.explode(blocks).alias("block"), "print")
 
 
-def links(prints: np.ndarray, distance: int) -> list[tuple[int, int]]:
-    """Links that join the fingerprints of a block as all their close pairs would."""
+def chains(distance: int) -> np.ndarray:
+    """For every segment, the bits of the two, three, ... segments that follow each other from it."""
+    count = distance + 1
+    width = BITS // count
+    segments = [((1 << width) - 1) << (i * width) for i in range(count)]
+    return np.array([
+        [sum(segments[(start + i) % count] for i in range(length)) for length in range(2, count)]
+        for start in range(count)
+    ], np.uint64)
+
+
+def links(prints: np.ndarray, distance: int, chain_bits: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join the fingerprints of a block as its close pairs would, of those that
+    differ in at most one bit on two segments of the chain, in two on three, and so on."""
     group = np.arange(len(prints))
     found = []
     for at in range(1, len(prints)):
-        close = np.flatnonzero(np.bitwise_count((prints[:at] ^ prints[at]).view(np.uint64)) <= distance)
+        differing = (prints[:at] ^ prints[at]).view(np.uint64)
+        close = np.arange(at)
+        for budget, bits in enumerate(chain_bits, 1):
+            passed = np.bitwise_count(differing & bits) <= budget
+            close, differing = close[passed], differing[passed]
+        close = close[np.bitwise_count(differing) <= distance]
         if len(close):
             roots, first = np.unique(group[close], return_index=True)
             found += [(prints[at], prints[i]) for i in close[first]]
@@ -105,13 +122,18 @@ def links(prints: np.ndarray, distance: int) -> list[tuple[int, int]]:
 def link_blocks(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
     """The links of rows sorted by file and block; a block may span batches."""
     kept = [np.empty(0, np.int64)] * 3
+    from_segment = chains(distance)
     for batch in chain(batches, [None]):
         if batch is not None:
             kept = [np.concatenate(pair) for pair in zip(kept, (c.to_numpy() for c in batch.columns))]
         file, block, prints = kept
         starts = np.flatnonzero(np.r_[True, (file[1:] != file[:-1]) | (block[1:] != block[:-1])]) if len(file) else []
         ends = [*starts[1:], *([len(file)] if batch is None and len(file) else [])]
-        found = [link for a, b in zip(starts, ends) if b - a > 1 for link in links(prints[a:b], distance)]
+        segments = file % (2 * distance + 2) // 2
+        found = [
+            link for a, b in zip(starts, ends) if b - a > 1
+            for link in links(prints[a:b], distance, from_segment[segments[a]])
+        ]
         kept = [c[starts[-1] :] for c in kept] if len(file) else kept
         one, other = np.array(found, np.int64).reshape(-1, 2).T
         yield pa.RecordBatch.from_arrays([pa.array(one), pa.array(other)], ["a", "b"])

@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 
 from tenderlens.llm import edit_fingerprints, quality_rules, repeated_passages, simhash, url_filter
 from tenderlens.llm.components import connected_components
@@ -66,6 +67,34 @@ def test_simhash_groups_equal_brute_force(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_fingerprint_equals_a_vote_of_each_bit():
+    for text in (None, "", " \t", "One two", "one TWO three", "a b c a b c a b", "\u00c9t\u00e9 x y z"):
+        words = "".join(c.lower() if c.isascii() else c for c in text or "").split()
+        shingles = [" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), seed=42) for s in shingles]
+        expected = sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
+        assert simhash.fingerprint(text, 3) & (2**64 - 1) == expected
+
+
+@pytest.mark.parametrize("distance", [1, 3, 6])
+def test_close_fingerprints_meet_in_some_chain(spark, distance):
+    draw = random.Random(distance)
+    prints = {}
+    for pair in range(300):
+        one = draw.getrandbits(64)
+        other = one
+        for bit in draw.sample(range(64), distance + pair % 2):
+            other ^= 1 << bit
+        prints.update({one: pair, other: pair})
+    signed = [(p - (p >> 63 << 64), "") for p in prints]
+    blocks = simhash.filed(spark.createDataFrame(signed, "print long, text string").select("print"), distance)
+    batches = blocks.sort("file", "block").toArrow().to_batches(max_chunksize=7)
+    found = [row for batch in simhash.link_blocks(iter(batches), distance) for row in batch.to_pylist()]
+    linked = {prints[row["a"] & (2**64 - 1)] for row in found}
+    assert all(prints[row["b"] & (2**64 - 1)] in linked for row in found)
+    assert linked == set(range(0, 300, 2))
+
+
 def test_one_row_of_each_group_stays(spark):
     one, two, three = (" ".join(f"{name}{i}" for i in range(50)) for name in ("a", "b", "c"))
     rows = [(None, one), (None, one), (5, two), (5, two), (7, two), (7, three), (None, three), (8, None), (8, "")]
