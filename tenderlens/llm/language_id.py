@@ -35,7 +35,7 @@ ORDER = 4
 #: bound of the labelled sample: distinct texts per language
 ROWS_PER_LANGUAGE = 1500
 #: what a worker keeps: bytes of words, and coded bytes with their contexts
-WORD_BYTES, WINDOWS = 2_000_000, 150_000
+WORD_BYTES, WINDOWS = 1_500_000, 100_000
 
 Tree = dict[bytes, dict[int, int]]
 
@@ -136,7 +136,7 @@ def predicted_language(text: str | Column, trees: dict[str, Tree]) -> Column:
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         scorer = once_per_worker(key, lambda: LanguageScorer(shared.value))
-        found = [scorer.predict(t) for t in texts.to_pylist()]
+        found = [scorer.predict(t.as_py()) for t in texts]
         langs, scores = zip(*found, strict=True) if found else ((), ())
         return pa.StructArray.from_arrays(
             [pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"]

@@ -26,7 +26,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.llm.word_table import WordTable, once_per_worker
 from tenderlens.operators.skew import materialize
 from tenderlens.sources.tables import read_table
 
@@ -46,10 +45,6 @@ RULES = {
 }
 
 
-def _word_hash(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word)
-
-
 def repeated_words(hashes: np.ndarray) -> int:
     """Words inside runs of three words that the text has at least twice."""
     if len(hashes) < 4:
@@ -64,19 +59,20 @@ def repeated_words(hashes: np.ndarray) -> int:
     return int(covered.sum())
 
 
-def measure(text: str | None, hashes: WordTable) -> tuple[int, ...]:
+def measure(text: str | None) -> tuple[int, ...]:
     """The ``COUNTS`` of one text."""
     raw = (text or "").encode()
     words = raw.split()
     lines = [line for line in raw.split(b"\n") if line.strip(SPACES)]
     solid = raw.translate(None, SPACES)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     count = lambda letters: len(raw) - len(raw.translate(None, letters))
     return (
         len(words),
         len(solid) if raw.isascii() else len(solid.decode()),
         count(SYMBOLS),
         len(lines) - len(set(lines)),
-        repeated_words(hashes.of(words)[:, 0]),
+        repeated_words(hashes),
         len(lines),
         len(solid),
         count(CAPITALS),
@@ -89,8 +85,7 @@ def text_counts(text: str | Column) -> Column:
 
     @F.arrow_udf(", ".join(f"{name} long" for name in COUNTS))
     def compute(texts: pa.Array) -> pa.Array:
-        hashes = once_per_worker("word hashes", lambda: WordTable(_word_hash, 1, np.uint64))
-        rows = np.array([measure(t, hashes) for t in texts.to_pylist()], np.int64).reshape(-1, len(COUNTS))
+        rows = np.array([measure(t.as_py()) for t in texts], np.int64).reshape(-1, len(COUNTS))
         return pa.StructArray.from_arrays([pa.array(c) for c in rows.T], list(COUNTS))
 
     return compute(text)

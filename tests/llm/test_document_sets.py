@@ -67,6 +67,21 @@ def test_simhash_groups_equal_brute_force(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_quality_counts_equal_a_plain_count():
+    draw = random.Random(8)
+    texts = [None, "", " \n\n", "a b c", "a b c a b c", "x x x x", "\u00e9 # $1 \n\u00e9 # $1 \n  \nWHY!"]
+    texts += ["".join(draw.choice(["a", "b", "#", " ", " ", "\n"]) for _ in range(draw.randint(1, 80))) for _ in range(200)]
+    for text in texts:
+        words = (text or "").split()
+        runs = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        again = {i + k for i, run in enumerate(runs) if runs.count(run) > 1 for k in range(3)}
+        lines = [line for line in (text or "").split("\n") if line.split()]
+        expected = len(words), sum(map(len, words)), sum(w.count(c) for w in words for c in "#*$%&|<>")
+        counts = dict(zip(quality_rules.COUNTS, quality_rules.measure(text)))
+        assert tuple(counts.values())[:3] == expected
+        assert (counts["n_repeat_words"], counts["n_dup_lines"]) == (len(again), len(lines) - len(set(lines)))
+
+
 def test_fingerprint_equals_a_vote_of_each_bit():
     for text in (None, "", " \t", "One two", "one TWO three", "a b c a b c a b", "\u00c9t\u00e9 x y z"):
         words = "".join(c.lower() if c.isascii() else c for c in text or "").split()
