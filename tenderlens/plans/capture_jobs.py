@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tenderlens.operators import pages
+from tenderlens.operators import drift, pages
 from tenderlens.operators.pages import Portal
 from tenderlens.operators.skew import materialize
 from tenderlens.plans.processing import CARD_KEY, processed_rows, write_and_read_back
@@ -166,6 +166,13 @@ def crawl_to_raw_records(spark: SparkSession, folder: str) -> DataFrame:
     return raw_records(spark, captures(spark, folder), run_folder(spark, "crawl_to_raw_records") + "/raw")
 
 
+def extraction_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each field was filled per crawl, against the crawl before."""
+    caps = captures(spark, folder)
+    found = raw_records(spark, caps, run_folder(spark, "extraction_drift") + "/raw")
+    return drift.extraction_drift(found, caps.groupBy("crawl_id").agg(F.min("seq").alias("started")))
+
+
 def crawl_to_report(spark: SparkSession, folder: str) -> DataFrame:
     """Captured pages to nested records, processed rows and the summary report."""
     from tenderlens.plans.record_jobs import report_from_rows

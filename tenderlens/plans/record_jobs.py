@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlens.operators import analytics, anomalies, cleaning, co_bidding, dashboard, firms, insights
+from tenderlens.operators import analytics, anomalies, awards, cleaning, co_bidding, dashboard, firms, insights, ownership
 from tenderlens.operators.records import flatten_bids as flatten
 from tenderlens.operators.skew import materialize, spread_for_cpu
 from tenderlens.plans.processing import processed_rows, write_and_read_back
@@ -283,6 +283,16 @@ def co_bidding_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return co_bidding.co_bidding_pairs(processed(spark, folder))
 
 
+def same_owner_bids(spark: SparkSession, folder: str) -> DataFrame:
+    """Bids on which one registered firm quotes under several names."""
+    return ownership.same_owner_bids(processed(spark, folder), read_table(spark, folder, "seller_registry"))
+
+
+def award_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from closing to result per buyer, and the closed bids that still wait for one."""
+    return awards.award_delays(records(spark, folder))
+
+
 def suspicious_awards(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.suspicious_awards(processed(spark, folder))
 
