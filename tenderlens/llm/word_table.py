@@ -59,6 +59,8 @@ def once_per_worker(key, make: Callable):
     """What ``make()`` returned for ``key``; a worker process keeps the latest only."""
     if key not in _held:
         _held.clear()
+        gc.unfreeze()  # a former table may refer to itself; only the collector frees it then
+        gc.collect()
         _held[key] = make()
         gc.freeze()  # it stays, so the garbage collector need not look at it again
     return _held[key]

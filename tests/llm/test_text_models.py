@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import weakref
 
 import pytest
 import tiktoken
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tenderlens.llm import byte_bpe, language_id, lattice_lm, packing, token_lengths
-from tenderlens.llm.word_table import shared_file
+from tenderlens.llm.word_table import once_per_worker, shared_file
 
 TEXTS = [None, "", " ", "a", "the cat's 12 hats  \n\n go", "naïve Ünicode 世界 🎉", "x" * 3000, "same text", "same text"]
 
@@ -156,3 +157,11 @@ def test_round_trip_of_a_column(spark):
     found = both.collect()
     assert [row.decoded for row in found] == [text or "" for text in texts]
     assert found == apart.collect()
+
+
+def test_a_worker_frees_the_former_table():
+    trees = {"en": language_id.context_tree({b"word": 1})}
+    former = weakref.ref(once_per_worker("first", lambda: language_id.LanguageScorer(trees)))
+    assert former() is not None
+    once_per_worker("second", dict)
+    assert former() is None
