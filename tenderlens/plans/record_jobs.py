@@ -255,6 +255,15 @@ def upsert_latest_records(spark: SparkSession, folder: str) -> DataFrame:
     return latest_as_columns(merged)
 
 
+def bid_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each bid's record with the time span in which it held, kept as a table."""
+    from tenderlens.plans.history_table import load_runs, read_history
+
+    target = run_folder(spark, "bid_history")
+    load_runs(spark, target, records(spark, folder))
+    return read_history(spark, target)
+
+
 def result_changes_between_runs(spark: SparkSession, folder: str) -> DataFrame:
     from tenderlens.operators.history import result_changes
 
