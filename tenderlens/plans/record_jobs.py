@@ -9,7 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlens.operators import analytics, anomalies, awards, cleaning, co_bidding, dashboard, firms, insights, ownership
+from tenderlens.operators import (
+    analytics,
+    anomalies,
+    awards,
+    cleaning,
+    co_bidding,
+    dashboard,
+    firms,
+    insights,
+    ownership,
+    price_benchmark,
+)
 from tenderlens.operators.records import flatten_bids as flatten
 from tenderlens.operators.skew import materialize, spread_for_cpu
 from tenderlens.plans.processing import processed_rows, write_and_read_back
@@ -302,6 +313,13 @@ def award_delays(spark: SparkSession, folder: str) -> DataFrame:
     return awards.award_delays(records(spark, folder))
 
 
+def award_price_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit prices of awards against the median of earlier awards of the same item."""
+    from tenderlens.operators.history import latest_records
+
+    return price_benchmark.award_price_benchmark(latest_records(records(spark, folder)))
+
+
 def suspicious_awards(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.suspicious_awards(processed(spark, folder))
 
