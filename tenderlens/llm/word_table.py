@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast, SparkContext
 
 
@@ -61,6 +62,8 @@ def once_per_worker(key, make: Callable):
         _held.clear()
         gc.unfreeze()  # a former table may refer to itself; only the collector frees it then
         gc.collect()
+        for pool in pa.default_memory_pool(), pa.system_memory_pool():
+            pool.release_unused()  # hands freed memory back, which allocators would keep
         _held[key] = make()
         gc.freeze()  # it stays, so the garbage collector need not look at it again
     return _held[key]
