@@ -35,13 +35,14 @@ SYMBOLS, SPACES = b"#*$%&|<>", b" \t\n\v\f\r"
 CAPITALS = bytes(range(65, 91))
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_bytes", "n_capitals", "n_shouts")
 
-#: Percentages that grow with the kind of junk they look for.
+#: Percentages that grow with the kind of junk they look for; null for a text without words.
+#: Spark may evaluate them for every row, also for those that the base rule has rejected.
 RULES = {
-    "symbols": "100 * n_symbols / n_words",
-    "capitals": "100 * n_capitals / n_bytes",
-    "shouts": "100 * n_shouts / n_words",
-    "repeated_words": "100 * n_repeat_words / n_words",
-    "repeated_lines": "100 * n_dup_lines / n_lines",
+    "symbols": "try_divide(100 * n_symbols, n_words)",
+    "capitals": "try_divide(100 * n_capitals, n_bytes)",
+    "shouts": "try_divide(100 * n_shouts, n_words)",
+    "repeated_words": "try_divide(100 * n_repeat_words, n_words)",
+    "repeated_lines": "try_divide(100 * n_dup_lines, n_lines)",
 }
 
 

@@ -142,6 +142,17 @@ def test_quality_cutoffs(spark):
     assert quality_rules.keep_good_documents(docs, labels.limit(0)).count() == 1501
 
 
+def test_texts_without_words_in_languages_with_cutoffs(spark):
+    good = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, good, ("en", "de")[i % 2], "") for i in range(3600)]
+    rows += [(4000, None, "en", ""), (4001, "", "de", ""), (4002, " \n", "en", "")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    labels = spark.createDataFrame([(i, 1) for i in range(3600)], "doc_id long, quality int")
+    judged = quality_rules.judge_quality(docs, labels)
+    assert sorted(r.doc_id for r in judged.where("not kept").collect()) == [4000, 4001, 4002]
+    assert quality_rules.keep_good_documents(docs, labels).count() == 3600
+
+
 def test_fingerprints_follow_the_order_of_documents(spark):
     docs = made_documents(spark).where("own = 'own'")
     texts = [r.text or "" for r in docs.orderBy("doc_id").collect()]
