@@ -18,6 +18,8 @@ from tenderlens.operators.skew import join_group_stats, materialize
 from tenderlens.schemas import ANOMALY_FLAGS, CLEANED_COLUMNS
 
 DEFAULT_GAP_THRESHOLD = 0.5
+#: What the flags of a row and its duplicate mark are judged by.
+FLAG_INPUTS = ["bid_id", "vendor_name", "vendor_price", "winner_price"]
 
 
 def positive(price: Column) -> Column:
@@ -143,18 +145,23 @@ def process_flat(
 
 
 def process_cleaned(
-    cleaned: DataFrame,
-    row_key: Sequence[str] = ("rec_seq", "pos"),
-    threshold: float = DEFAULT_GAP_THRESHOLD,
-    extra: Sequence[str] = (),
+    cleaned: DataFrame, row_key: Sequence[str] = ("rec_seq", "pos"), threshold: float = DEFAULT_GAP_THRESHOLD
 ) -> DataFrame:
-    """Cleaned rows (prices, names, completeness, filling) to processed rows.
+    """Cleaned rows (prices, names, completeness, filling) to processed rows."""
+    flagged = flag_cleaned(cleaned, row_key, threshold)
+    return flagged.select(*row_key, *CLEANED_COLUMNS, *ANOMALY_FLAGS, "anomaly_count")
+
+
+def flag_cleaned(
+    cleaned: DataFrame, row_key: Sequence[str] = ("rec_seq", "pos"), threshold: float = DEFAULT_GAP_THRESHOLD
+) -> DataFrame:
+    """Adds the duplicate mark, the anomaly flags and their count to rows that have the
+    ``FLAG_INPUTS``, whatever other columns they have.
 
     The duplicate counts (per bid and vendor) and the bid statistics are joined
-    into one table keyed by (bid_id, vendor_name), so the wide rows are shuffled
-    once; both joins split hot keys. ``extra`` columns are carried through.
+    into one table keyed by (bid_id, vendor_name), so the rows are shuffled
+    once; both joins split hot keys.
     """
-    row_key = list(row_key)
     pairs = pair_counts(cleaned)
     vendors = pairs.groupBy("bid_id").agg(
         F.count(F.lit(1)).alias("_bid_pairs"),
@@ -166,9 +173,9 @@ def process_cleaned(
         join_group_stats(pairs, bids, ["bid_id"], "_bid_pairs", ["vendor_name"], materialize_stats=False)
     ).drop("_bid_pairs")
     joined = join_group_stats(
-        cleaned, pair_stats, ["bid_id", "vendor_name"], "_pair_rows", row_key, materialize_stats=False
+        cleaned, pair_stats, ["bid_id", "vendor_name"], "_pair_rows", list(row_key), materialize_stats=False
     )
-    out = joined.withColumns(
+    flagged = joined.withColumns(
         {
             "is_duplicate": F.col("_pair_rows") > 1,
             "anomaly_winner_not_lowest": _winner_not_lowest(),
@@ -176,4 +183,4 @@ def process_cleaned(
             "anomaly_large_gap": _large_gap(threshold),
         }
     ).withColumn("anomaly_count", _count_flags())
-    return out.select(*row_key, *CLEANED_COLUMNS, *ANOMALY_FLAGS, "anomaly_count", *extra)
+    return flagged.select(*cleaned.columns, "is_duplicate", *ANOMALY_FLAGS, "anomaly_count")

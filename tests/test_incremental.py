@@ -23,6 +23,24 @@ def test_records_stop_and_resume(spark, data_dir, tmp_path):
     assert totals["anomaly_single_bidder"] == want.where("anomaly_single_bidder").count()
 
 
+def test_cleaned_rows_are_written_once_and_flags_in_few_files(spark, tmp_path):
+    from tests.builders import bid, quote, records, result
+
+    recs = records(spark, [
+        (i, bid(f"B{i % 5}"), result("acme", "20"), [quote("acme", str(20 + i)), quote(f"v{i}", "10")]) for i in range(40)
+    ])
+    root = tmp_path / "state"
+    done = process_in_batches(spark, recs, str(root), batches=4, buckets=2)
+    got, want = done.result(), processed_rows(recs)
+    assert got.exceptAll(want.select(*got.columns)).count() == 0 and got.count() == 80
+    # Every batch changes flags of earlier rows, but no batch writes the rows themselves again.
+    assert sum(spark.read.parquet(str(folder)).count() for folder in (root / "rows").iterdir()) == 80
+    for version in (root / "flags").iterdir():
+        assert len(list(version.glob("bucket=*/*.parquet"))) <= 4 * 2
+    done.apply(9, recs.where("rec_seq < 3"))  # records that arrive again add nothing
+    assert done.result().count() == 80
+
+
 def test_captures_stop_and_resume(spark, data_dir, tmp_path):
     from tenderlens.plans.capture_jobs import Extraction
     from tenderlens.streaming.captures import extract_in_batches
