@@ -21,10 +21,14 @@ def captures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class Extraction:
-    """The stages of extraction over one capture store (see ``pages.capture_store``)."""
+    """The stages of extraction over one capture store (see ``pages.capture_store``).
 
-    def __init__(self, store: DataFrame, portal: Portal = pages.PORTAL):
-        self.parsed, self.portal = store, portal
+    ``cards``: the walked cards, if they are known already; else the store's listing pages
+    are walked.
+    """
+
+    def __init__(self, store: DataFrame, portal: Portal = pages.PORTAL, cards: DataFrame | None = None):
+        self.parsed, self.portal, self.cards = store, portal, cards
         self._walk_choices = None
 
     @classmethod
@@ -49,7 +53,7 @@ class Extraction:
         return self._walk_choices
 
     def _choose(self) -> DataFrame:
-        cards = pages.walked_cards(self.parsed, self.portal)
+        cards = pages.walked_cards(self.parsed, self.portal) if self.cards is None else self.cards
         latest = pages.latest_detail_captures(self.parsed)
         choices = pages.choose_captures(cards, latest).select(
             "seq", "card_pos", F.col("result_url").alias("chosen_result_url"), "result_seq", "eval_seq"
