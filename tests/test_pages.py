@@ -156,3 +156,25 @@ def test_choices_and_records(ex):
     cov = {r.crawl_id: r.asDict() for r in pages.extraction_coverage(ex.walk_choices(), ex.evaluations()).collect()}
     assert cov["A"] == {"crawl_id": "A", "listed": 4, "with_result": 3, "without_result": 1,
                         "eval_filled": 2, "eval_empty": 0, "eval_failed": 2}
+
+
+def test_parsed_pages_are_freed_at_once_and_fields_come_in_small_batches():
+    import gc
+
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    from tenderlens.functions import html_pages
+
+    page = '<div id="bidCard"><div class="card"><p><strong>Quantity:</strong> 12 <b>x</b></p></div></div>'
+    html_pages.parse_page("listing", page)
+    gc.collect()
+    gc.disable()
+    try:
+        assert html_pages.parse_page("listing", page)["cards"][0]["quantity"] == "12"
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
+    batch = pa.RecordBatch.from_pydict({"kind": ["listing"] * 600, "html": [page] * 600})
+    out = list(html_pages.parse_arrow_batches([batch], to_arrow_schema(pages.PAGE_FIELDS), []))
+    assert sum(b.num_rows for b in out) == 600 and max(b.num_rows for b in out) < 300
