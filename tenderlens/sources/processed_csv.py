@@ -21,12 +21,14 @@ MISSING_TOKENS = [
 _CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as header-led CSV part files."""
+def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
+    """Overwrite ``path`` with ``df`` as header-led CSV part files, ``compression`` being a
+    codec of Spark's CSV writer; readers tell it by the file names."""
     (
         df.write.mode("overwrite")
         .options(**_CSV_OPTIONS)
         .option("emptyValue", "")
+        .option("compression", compression)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

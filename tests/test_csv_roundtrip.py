@@ -31,3 +31,17 @@ def test_missing_tokens_become_null(spark, tmp_path):
     assert r1[1].vendor_name is None and r1[0].vendor_name == 'alpha "a"'
     assert r1[0].title == 'Say "hi"\nthere'
     assert "none" not in MISSING_TOKENS and "None" in MISSING_TOKENS
+
+
+def test_compressed_csv_is_smaller_and_reads_back(spark, scratch):
+    from pathlib import Path
+
+    from tenderlens.sources.processed_csv import header_schema, read_csv_exact, write_csv
+
+    rows = spark.range(2000).selectExpr("cast(id as string) as bid_id", "'line one\\nline, \"two\"' as title").coalesce(1)
+    for codec in ("none", "gzip"):
+        write_csv(rows, f"{scratch}/{codec}", compression=codec)
+    plain, packed = (sum(f.stat().st_size for f in Path(scratch, c).glob("part-*")) for c in ("none", "gzip"))
+    assert 4 * packed < plain
+    back = read_csv_exact(spark, f"{scratch}/gzip", header_schema(spark, f"{scratch}/gzip"))
+    assert back.exceptAll(rows).count() == 0 and back.count() == 2000
