@@ -24,8 +24,9 @@ from __future__ import annotations
 import math
 import os
 import uuid
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tenderlens.llm.word_table import WordTable, once_per_worker
+from tenderlens.llm.word_table import JointWordTable, WordTable, once_per_worker
 from tenderlens.operators.skew import materialize, spread_for_cpu
 from tenderlens.sources.tables import read_table
 
@@ -47,6 +48,10 @@ SMOOTHING = 0.1
 DISCOUNT = 0.75
 #: rounds in which the given scores are fitted to the corpus; further ones change little
 ROUNDS = 1
+#: characters of the words whose lattices are gone through together, and words handed over at once
+CELLS, WORDS = 2**14, 2**16
+#: texts whose new words are measured together
+TEXTS = 128
 
 
 def spelled(char: str) -> tuple[str, ...]:
@@ -55,55 +60,114 @@ def spelled(char: str) -> tuple[str, ...]:
 
 
 class Lattice:
-    """Log probabilities of words under a piece vocabulary (natural logarithm)."""
+    """Log probabilities of words under a piece vocabulary (natural logarithm).
+
+    Words go through their lattices side by side: a block has a row per character and a
+    column per word. Rows beyond a word's end hold zeros and do not change what is before them.
+    """
 
     def __init__(self, pieces: dict[str, float]):
-        self.pieces = pieces
+        self.pieces, self.names = pieces, list(pieces)
         self.longest = max(map(len, pieces))
-        #: every beginning of a piece; None for those that are no piece
-        self.begun = {piece[:end]: None for piece in pieces for end in range(1, len(piece))} | pieces
-
-    def forward(self, text: str) -> list[float]:
-        """The log probability of each prefix of ``text``."""
-        begun, exp, size, reach = self.begun, math.exp, len(text), [0.0]
-        ways: list[list[float]] = [[] for _ in range(size + 1)]
-        for start in range(size):
-            here = reach[start]
-            for end in range(start + 1, size + 1):
-                if (piece := text[start:end]) not in begun:
-                    break
-                if (p := begun[piece]) is not None:
-                    ways[end].append(here + p)
-            if text[start] not in self.pieces:
-                ways[start + 1].append(here + sum(map(self.pieces.__getitem__, spelled(text[start]))))
-            found = ways[start + 1]
-            best = max(found)
-            reach.append(best if len(found) == 1 else best + math.log(sum([exp(way - best) for way in found])))
+        #: every beginning of a piece has a number; those of the pieces themselves come first
+        numbers = {piece: i for i, piece in enumerate(self.names)}
+        for piece in self.names:
+            for end in range(1, len(piece)):
+                numbers.setdefault(piece[:end], len(numbers))
+        numbers[""] = len(numbers)
+        self.start = numbers[""]
+        steps = sorted((numbers[begun[:-1]] << 21 | ord(begun[-1]), number) for begun, number in numbers.items() if begun)
+        self.steps, self.reached = np.array(steps, np.int64).reshape(-1, 2).T.copy()
+        self.scores = np.array([*pieces.values(), *[-np.inf] * (len(numbers) - len(pieces))])
+
+    def blocks(self, words: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Which words go together, of similar length, and their characters."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        order, at = np.argsort(sizes, kind="stable"), 0
+        while at < len(order):
+            cells = sizes[order[at : at + CELLS]] * np.arange(1, min(CELLS, len(order) - at) + 1)
+            own = order[at : at + max(1, np.searchsorted(cells, CELLS, "right"))]
+            text = "".join([(START + words[i]).ljust(sizes[own[-1]], "\0") for i in own])
+            yield own, np.frombuffer(text.encode("utf-32-le"), np.uint32).reshape(len(own), -1).T.astype(np.int64)
+            at += len(own)
+
+    def edges(self, chars: np.ndarray) -> tuple[np.ndarray, list, tuple]:
+        """The log probability of each piece by its end, start and word; starts are counted
+        from ``longest`` before the end. Also where the pieces are, and the spelled characters."""
+        size, count = chars.shape
+        scores = np.full((size + 1, self.longest, count), -np.inf)
+        flat, found, flat_chars = scores.reshape(-1), [], chars.reshape(-1)
+        at, node = np.arange(size * count), np.full(size * count, self.start)
+        for length in range(1, self.longest + 1):
+            if length > 1:
+                inside = at + (length - 1) * count < size * count
+                at, node = at[inside], node[inside]
+            step = node << 21 | flat_chars[at + (length - 1) * count]
+            place = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            met = self.steps[place] == step
+            if length == 1:
+                single = np.zeros(len(at), bool)
+                single[met] = self.reached[place[met]] < len(self.names)
+                unknown = at[~single]
+            at, node = at[met], self.reached[place[met]]
+            whole = node < len(self.names)
+            row, word = np.divmod(at[whole], count)
+            here = ((row + length) * self.longest + self.longest - length) * count + word
+            flat[here] = self.scores[node[whole]]
+            found.append((here, node[whole]))
+        row, word = np.divmod(unknown, count)
+        here = ((row + 1) * self.longest + self.longest - 1) * count + word
+        letters, which = np.unique(flat_chars[unknown], return_inverse=True)
+        flat[here] = np.array([sum(map(self.pieces.__getitem__, spelled(chr(c)))) for c in letters])[which]
+        return scores, found, (here, letters, which)
+
+    def forward(self, scores: np.ndarray) -> np.ndarray:
+        """The log probability of each beginning of the words, after ``longest`` rows of no use."""
+        reach = np.full((self.longest + len(scores), scores.shape[2]), -np.inf)
+        reach[self.longest] = 0
+        for end in range(1, len(scores)):
+            ways = reach[end : end + self.longest] + scores[end]
+            best = ways.max(axis=0)
+            reach[end + self.longest] = best + np.log(np.exp(ways - best).sum(axis=0))
         return reach
 
+    def log_probabilities(self, words: Sequence[str]) -> np.ndarray:
+        found = np.empty(len(words))
+        for own, chars in self.blocks(words):
+            sizes = np.array([len(words[i]) + 1 for i in own])
+            found[own] = self.forward(self.edges(chars)[0])[self.longest + sizes, np.arange(len(own))]
+        return found
+
     def log_probability(self, word: str) -> float:
-        return self.forward(START + word)[-1]
+        return float(self.log_probabilities([word])[0])
+
+    def expected_uses(self, words: Sequence[str]) -> dict[str, float]:
+        """The expected number of times that ``words`` together use each piece."""
+        totals, bytes_used = np.zeros(len(self.names)), Counter()
+        for own, chars in self.blocks(words):
+            scores, found, (spelled_at, letters, which) = self.edges(chars)
+            reach = self.forward(scores)
+            share = np.zeros_like(reach)
+            share[self.longest + np.array([len(words[i]) + 1 for i in own]), np.arange(len(own))] = 1
+            for end in range(len(scores) - 1, 0, -1):
+                last = end + self.longest
+                scores[end] = np.exp(reach[end:last] + scores[end] - reach[last]) * share[last]
+                share[end:last] += scores[end]
+            parts = scores.reshape(-1)
+            for here, pieces in found:
+                totals += np.bincount(pieces, parts[here], len(totals))
+            for char, used in zip(letters, np.bincount(which, parts[spelled_at], len(letters))):
+                for letter in spelled(chr(char)):
+                    bytes_used[letter] += used
+        uses = {self.names[i]: float(totals[i]) for i in np.flatnonzero(totals)}
+        for letter, used in bytes_used.items():
+            uses[letter] = uses.get(letter, 0.0) + float(used)
+        return uses
 
     def add_uses(self, word: str, uses: dict[str, float]) -> None:
         """Adds the expected number of times that ``word`` uses each piece."""
-        text = START + word
-        known, longest, exp, reach = self.pieces.get, self.longest, math.exp, self.forward(text)
-        share = [0.0] * len(text) + [1.0]
-        for end in range(len(text), 0, -1):
-            if not share[end]:
-                continue
-            rest = reach[end]
-            for start in range(end - longest if end > longest else 0, end):
-                if (p := known(piece := text[start:end])) is not None:
-                    part = share[end] * exp(reach[start] + p - rest)
-                    share[start] += part
-                    uses[piece] += part
-            if text[end - 1] not in self.pieces:
-                letters = spelled(text[end - 1])
-                part = share[end] * exp(reach[end - 1] + sum(map(self.pieces.__getitem__, letters)) - rest)
-                share[end - 1] += part
-                for letter in letters:
-                    uses[letter] += part
+        for piece, used in self.expected_uses([word]).items():
+            uses[piece] += used
 
 
 def vocabulary(path: str) -> dict[str, float]:
@@ -157,9 +221,9 @@ def _expected_uses(words: DataFrame, pieces: dict[str, float]) -> dict[str, floa
 
 
 def _uses(words: Iterable[str], pieces: dict[str, float]) -> dict[str, float]:
-    lattice, uses = Lattice(pieces), defaultdict(float)
-    for word in words:
-        lattice.add_uses(word, uses)
+    lattice, uses, words = Lattice(pieces), Counter(), iter(words)
+    while some := list(islice(words, WORDS)):
+        uses.update(lattice.expected_uses(some))
     return uses
 
 
@@ -169,6 +233,14 @@ def _estimates(pieces: dict[str, float], uses: dict[str, float]) -> dict[str, fl
     return {piece: math.log(weight / total) for piece, weight in weights.items()}
 
 
+def _measured(texts: pa.Array, table: WordTable) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """The words of each text and their rows in ``table``."""
+    for start in range(0, len(texts), TEXTS):
+        split = [(text.as_py() or "").encode().lower().split() for text in texts[start : start + TEXTS]]
+        found = table.of([word for words in split for word in words])
+        yield from zip(split, np.split(found, np.cumsum([len(words) for words in split])[:-1]))
+
+
 def score_texts(documents: DataFrame, training: DataFrame, pieces: dict[str, float]) -> DataFrame:
     """Scores every row of ``documents`` by models learned from ``training`` (both with a text).
 
@@ -188,12 +260,14 @@ def score_texts(documents: DataFrame, training: DataFrame, pieces: dict[str, flo
         fitted, often = model.value
         lattice = Lattice(fitted)
 
-        def measure(word: bytes) -> tuple[float, float]:
-            n = often.get(word, 0)
-            by_pieces = log_freed + lattice.log_probability(word.decode()) / math.log(10)
-            return math.log10((n - DISCOUNT) / tokens + 10**by_pieces) if n else by_pieces, math.log10(n + 1)
+        def measure(words: list[bytes]) -> np.ndarray:
+            n = np.fromiter((often.get(word, 0) for word in words), np.float64, len(words))
+            score = log_freed + lattice.log_probabilities([word.decode() for word in words]) / math.log(10)
+            met = n > 0
+            score[met] = np.log10((n[met] - DISCOUNT) / tokens + 10 ** score[met])
+            return np.column_stack([score, np.log10(n + 1)])
 
-        return WordTable(measure, 2)
+        return JointWordTable(measure, 2)
 
     names = ["n_tokens", "score", "n_frequent", "log_frequent", "rare", "by_pieces"]
     kinds = [pa.int64(), pa.float64(), pa.int64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.float32())]
@@ -204,9 +278,7 @@ def score_texts(documents: DataFrame, training: DataFrame, pieces: dict[str, flo
     def compute(texts: pa.Array) -> pa.Array:
         table = once_per_worker(key, word_table)
         rows = []
-        for text in texts:
-            words = (text.as_py() or "").encode().lower().split()
-            found = table.of(words)
+        for words, found in _measured(texts, table):
             rare = np.flatnonzero(found[:, 1] == 0)
             hashes = np.array([xxhash.xxh64_intdigest(words[i], 42) for i in rare], np.uint64).view(np.int64)
             score, log_frequent = found.sum(axis=0)

@@ -43,6 +43,28 @@ class WordTable(dict):
         return self.rows[at]
 
 
+class JointWordTable(WordTable):
+    """A word table whose ``measure`` takes the unseen words of a call together, as a list,
+    and returns a row for each."""
+
+    def of(self, words: Sequence) -> np.ndarray:
+        if self.held > self.max_bytes:
+            self.clear()
+            self.held = 0
+        unseen = list(set(words).difference(self))
+        if unseen:
+            first, end = len(self), len(self) + len(unseen)
+            if end > len(self.rows):
+                longer = np.empty((max(end, 2 * len(self.rows)), self.rows.shape[1]), self.rows.dtype)
+                longer[:first] = self.rows[:first]
+                self.rows = longer
+            self.rows[first:end] = self.measure(unseen)
+            self.update(zip(unseen, range(first, end)))
+            self.held += sum(map(len, unseen))
+        at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return self.rows[at]
+
+
 @contextmanager
 def no_cycles() -> Iterator[None]:
     """Rests the garbage collector over code that makes many objects but no cycles."""

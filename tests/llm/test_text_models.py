@@ -98,6 +98,26 @@ def test_lattice_adds_up_all_segmentations():
     assert lattice.log_probability("é") == pytest.approx(math.log(0.1 * 0.001**2))
 
 
+def test_words_go_through_their_lattices_together(monkeypatch):
+    monkeypatch.setattr(lattice_lm, "CELLS", 64)  # made small, so that the words take several blocks
+    chances = {"▁": 0.1, "▁a": 0.2, "a": 0.1, "b": 0.2, "ab": 0.1, "bab": 0.05} | {f"<0x{b:02X}>": 0.001 for b in range(256)}
+    lattice, draw = lattice_lm.Lattice({piece: math.log(p) for piece, p in chances.items()}), random.Random(6)
+
+    def total(text):
+        """Over all segmentations, one after another."""
+        if not text:
+            return 1.0
+        ways = sum(p * total(text[len(piece) :]) for piece, p in chances.items() if text.startswith(piece))
+        return ways + (0.001 ** len(text[0].encode()) * total(text[1:]) if text[0] not in chances else 0)
+
+    words = ["", "\0", "a\0b", *("".join(draw.choices("abé世", k=draw.randint(0, 9))) for _ in range(200))]
+    assert lattice.log_probabilities(words).tolist() == pytest.approx([math.log(total("▁" + word)) for word in words])
+    assert lattice.log_probabilities([]).tolist() == []
+    uses = lattice.expected_uses(words)
+    spelled = sum(uses.get(f"<0x{byte:02X}>", 0) for byte in range(256))
+    assert spelled == pytest.approx(sum(len(char.encode()) for word in words for char in word if char not in "ab"))
+
+
 def test_pieces_are_fitted_on_every_distinct_word(spark):
     words = [f"{i:x}" for i in range(24_000)]
     pieces = dict.fromkeys(["▁", *"0123456789abcdef", "5d", "▁5d", "dbf", *(f"<0x{b:02X}>" for b in range(256))], math.log(1 / 276))
