@@ -6,7 +6,7 @@ of each prefix follows from the last tokens of shorter prefixes, and the encoder
 a transducer that reads one byte at a time. Its state holds the bytes since the
 last settled token; once all ways to go on share a first token, that token is
 emitted, at the latest after as many bytes as the longest vocabulary entry has.
-A move between states is made once texts ask for it a second time, and kept; until
+A move between states is made once texts have asked for it a few times, and kept; until
 then a search over the same pairs of neighbours finishes the piece.
 
 Null texts encode as no tokens. Ids decode to the same text; invalid UTF-8 decodes
@@ -35,6 +35,10 @@ from tenderlens.sources.tables import read_table
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 MOST_STATES = 150_000
 MOST_BYTES = 4_000_000
+#: how often texts ask for a move before it is made; making one costs as much as a search for several tokens
+WORTH_A_MOVE = 8
+#: bytes by which the longest token at a place is looked up
+HEAD = 6
 
 
 def parse_ranks(file: bytes) -> dict[bytes, int]:
@@ -54,17 +58,20 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.prefixes = {t[:n] for t in ranks for n in range(len(t))}
+        #: for each token, the longest shorter one that it begins with; empty if there is none
+        self.shorter = {t: next((t[:n] for n in range(len(t) - 1, 0, -1) if t[:n] in ranks), b"") for t in ranks}
         self.edges: tuple[dict, dict] = {}, {}
         self._start_anew()
 
     def _start_anew(self) -> None:
         """States are numbered; state 0 has read nothing."""
         self.fits: dict[tuple[bytes, bytes], bool] = {}
+        self.heads: dict[bytes, bytes] = {}
         self.numbers: dict[tuple[bytes, bytes], int] = {(b"", b""): 0}
         self.states: list[tuple[bytes, list[tuple[int, tuple[bytes, ...]]]]] = [(b"", [(0, (b"",))])]
         self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
         self.ends: list[list[int]] = [[]]
-        self.asked: set[int] = set()  # of state * 256 + byte
+        self.asked: dict[int, int] = {}  # how often, by state * 256 + byte
 
     def split(self, token: bytes) -> list[bytes]:
         """The two tokens whose merge made ``token``."""
@@ -128,43 +135,55 @@ class Transducer:
         self.moves[state][byte] = found = to, tuple(map(self.ranks.__getitem__, shared[1:]))
         return found
 
+    def longest(self, text: bytes, at: int) -> bytes:
+        """The longest token that starts at a place; kept for what the next few bytes decide."""
+        head = text[at : at + HEAD]
+        found = self.heads.get(head)
+        if found is None:
+            prefixes, ranks, end, size = self.prefixes, self.ranks, at + 1, len(text)
+            while end < size and text[at:end] in prefixes:
+                end += 1
+            while text[at:end] not in ranks:
+                end -= 1
+            found = text[at:end]
+            if len(head) < HEAD or head not in prefixes:  # no longer token can start like this
+                self.heads[head] = found
+        return found
+
     def search(self, settled: bytes, text: bytes) -> list[int]:
         """Encodes ``text`` after a settled token by trying the longest tokens first.
         A place that leads nowhere is never tried again, as only one path reaches it."""
-        ranks, prefixes, fits, size = self.ranks, self.prefixes, self.fits, len(text)
-        path, at, dead, choices = [settled], 0, set(), []
+        ranks, fits, shorter, longest, size = self.ranks, self.fits, self.shorter, self.longest, len(text)
+        known, heads = fits.get, self.heads.get
+        path, last, at, dead = [], settled, 0, set()
         while at < size:
-            if len(choices) < len(path):  # a new place: its tokens, shortest first
-                tokens, end, token = [], at, b""
-                while end < size and token in prefixes:
-                    end += 1
-                    token = text[at:end]
-                    if token in ranks:
-                        tokens.append(token)
-                choices.append(tokens)
-            last, tokens = path[-1], choices[-1]
-            while tokens:
-                token = tokens.pop()
-                known = fits.get((last, token))
-                if (self.fit(last, token) if known is None else known) and at + len(token) not in dead:
-                    path.append(token)
-                    at += len(token)
+            token = heads(text[at : at + HEAD]) or longest(text, at)
+            while True:
+                while token:
+                    fit = known((last, token))
+                    if (self.fit(last, token) if fit is None else fit) and at + len(token) not in dead:
+                        break
+                    token = shorter[token]
+                if token:
                     break
-            else:
                 dead.add(at)
-                choices.pop()
-                at -= len(path.pop())
-        return [ranks[token] for token in path[1:]]
+                at -= len(last)
+                token = shorter[path.pop()]
+                last = path[-1] if path else settled
+            path.append(token)
+            last = token
+            at += len(token)
+        return [ranks[token] for token in path]
 
     def encode(self, piece: bytes) -> list[int]:
-        if len(self.states) > MOST_STATES or len(self.fits) > 4 * MOST_STATES:
+        if max(len(self.states), len(self.heads), len(self.asked)) > MOST_STATES or len(self.fits) > 4 * MOST_STATES:
             self._start_anew()
-        state, out, moves = 0, [], self.moves
+        state, out, moves, asked = 0, [], self.moves, self.asked
         for at, byte in enumerate(piece):
             found = moves[state].get(byte)
             if found is None:
-                if state << 8 | byte not in self.asked:
-                    self.asked.add(state << 8 | byte)
+                times = asked[state << 8 | byte] = asked.get(state << 8 | byte, 0) + 1
+                if times < WORTH_A_MOVE:
                     settled = self.states[state][1][0][1][0]
                     return out + self.search(settled, self.states[state][0] + piece[at:])
                 found = self.move(state, byte)

@@ -39,6 +39,15 @@ def test_transducer_equals_tiktoken():
             assert "".join(byte_bpe.decode_stream(pieces, encoder.tokens)) == text
 
 
+def test_moves_are_made_for_beginnings_that_recur_only():
+    with open(tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as file:
+        transducer, draw = byte_bpe.Transducer(byte_bpe.parse_ranks(file.read())), random.Random(4)
+    made = ["".join(draw.choices("abcdefghijklmnop", k=9)).encode() for _ in range(2000)]
+    for piece in made:
+        transducer.encode(b" th" + piece)
+    assert 3 < len(transducer.states) < len(made) / 5
+
+
 def test_token_counts_equal_greedy_matching():
     vocabulary = ["▁", "▁a", "▁ab", "a", "b", "abc", "bcd", "cde", "▁abcx", "é"]
     counter, draw = token_lengths.TokenCounter(vocabulary), random.Random(5)
