@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tenderlens.llm.word_table import free_tables
 from tenderlens.operators.skew import materialize
 from tenderlens.sources.tables import read_table
 
@@ -86,6 +87,7 @@ def text_counts(text: str | Column) -> Column:
 
     @F.arrow_udf(", ".join(f"{name} long" for name in COUNTS))
     def compute(texts: pa.Array) -> pa.Array:
+        free_tables()
         rows = np.array([measure(t.as_py()) for t in texts], np.int64).reshape(-1, len(COUNTS))
         return pa.StructArray.from_arrays([pa.array(c) for c in rows.T], list(COUNTS))
 

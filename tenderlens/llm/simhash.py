@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlens.llm.components import connected_components
+from tenderlens.llm.word_table import free_tables
 from tenderlens.operators.skew import materialize
 from tenderlens.sources.tables import read_table
 
@@ -54,7 +55,8 @@ def fingerprints(text: str | Column, shingle: int = 3) -> Column:
 
     @F.arrow_udf("long")
     def compute(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(t, shingle) for t in texts.to_pylist()], pa.int64())
+        free_tables()
+        return pa.array([fingerprint(t.as_py(), shingle) for t in texts], pa.int64())
 
     return compute(text)
 

@@ -78,14 +78,24 @@ def no_cycles() -> Iterator[None]:
 _held: dict = {}
 
 
+def _release() -> None:
+    _held.clear()
+    gc.unfreeze()  # a former table may refer to itself; only the collector frees it then
+    gc.collect()
+    for pool in pa.default_memory_pool(), pa.system_memory_pool():
+        pool.release_unused()  # hands freed memory back, which allocators would keep
+
+
+def free_tables() -> None:
+    """Frees what an earlier stage's ``once_per_worker`` left in this worker process."""
+    if _held:
+        _release()
+
+
 def once_per_worker(key, make: Callable):
     """What ``make()`` returned for ``key``; a worker process keeps the latest only."""
     if key not in _held:
-        _held.clear()
-        gc.unfreeze()  # a former table may refer to itself; only the collector frees it then
-        gc.collect()
-        for pool in pa.default_memory_pool(), pa.system_memory_pool():
-            pool.release_unused()  # hands freed memory back, which allocators would keep
+        _release()
         _held[key] = make()
         gc.freeze()  # it stays, so the garbage collector need not look at it again
     return _held[key]

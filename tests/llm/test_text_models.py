@@ -5,12 +5,13 @@ import os
 import random
 import weakref
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tenderlens.llm import byte_bpe, language_id, lattice_lm, packing, token_lengths
+from tenderlens.llm import byte_bpe, language_id, lattice_lm, packing, quality_rules, simhash, token_lengths, word_table
 from tenderlens.llm.word_table import once_per_worker, shared_file
 
 TEXTS = [None, "", " ", "a", "the cat's 12 hats  \n\n go", "naïve Ünicode 世界 🎉", "x" * 3000, "same text", "same text"]
@@ -194,3 +195,13 @@ def test_a_worker_frees_the_former_table():
     assert former() is not None
     once_per_worker("second", dict)
     assert former() is None
+
+
+@pytest.mark.parametrize("column", [simhash.fingerprints, quality_rules.text_counts])
+def test_stages_without_tables_free_those_of_earlier_ones(monkeypatch, column):
+    run_by_workers = []
+    monkeypatch.setattr(F, "arrow_udf", lambda kinds: lambda function: run_by_workers.append(function) or str)
+    column("text")
+    once_per_worker("earlier", dict)
+    assert len(run_by_workers[0](pa.array(["a b c", None]))) == 2
+    assert not word_table._held
