@@ -49,6 +49,22 @@ def test_repeated_passages_equal_brute_force(spark):
     assert repeated_passages.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_windows_of_many_texts_are_hashed_side_by_side():
+    draw = random.Random(4)
+    words = [b"", b"a", b"aa", b"12345678", b"123456789", b"\x00", b"\x00\x00", b"x" * 64, b"x" * 65, b"x" * 500]
+    texts = [b"", b" \n", *(b" ".join(draw.choices(words, k=draw.randint(1, 90))) for _ in range(40)), b"\t"]
+    hashes, begins = repeated_passages.word_hashes(texts)
+    split = [text.split() for text in texts]
+    assert np.diff(begins).tolist() == [len(found) for found in split]
+    assert len(set(zip(sum(split, []), hashes.tolist()))) == len(set(hashes.tolist())) == len(words) - 1
+    together = list(zip(*(c.tolist() for c in repeated_passages.stretches(hashes, begins))))
+    alone = []
+    for i, text in enumerate(texts):
+        found = repeated_passages.stretches(*repeated_passages.word_hashes([text]))
+        alone += [(i, *row[1:]) for row in zip(*(c.tolist() for c in found))]
+    assert together == alone and len(alone) > 40
+
+
 def test_simhash_groups_equal_brute_force(spark):
     docs = made_documents(spark)
     found = simhash.near_duplicate_groups(docs).collect()
