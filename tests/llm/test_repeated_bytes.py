@@ -1,7 +1,10 @@
 """Removal of repeated strings against brute force, on texts made up for the tests."""
 
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tenderlens.llm import repeated_bytes
@@ -43,3 +46,16 @@ def test_removal_equals_brute_force(spark, monkeypatch, part):
     assert sorted(got) == sorted((str(r[0]), e) for r, e in zip(rows, expected))
     assert found[0].own.asDict().keys() == set(table.columns) - {"text"}
     assert repeated_bytes.remove_repeated_bytes(table.limit(0)).count() == 0
+
+
+def test_segments_of_one_anchor_take_little_memory():
+    n, draw = repeated_bytes.TOGETHER, np.random.default_rng(2)
+    codes = np.tile(draw.integers(97, 123, repeated_bytes.WIDTH, np.uint8), (n, 1))
+    codes[np.arange(n), draw.integers(0, repeated_bytes.WIDTH, n)] = 65
+    columns = {"text_key": np.arange(n), "at": np.full(n, 1000), "anchor": np.ones(n, int), "parts": np.full(n, 3)}
+    rows = pa.table(columns | {"bytes": pa.array([c.tobytes() for c in codes], pa.binary())})
+    tracemalloc.start()
+    found = repeated_bytes._string_rows(rows)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows > n and most < 10 * codes.nbytes
