@@ -39,7 +39,9 @@ END = 1
 WAITING = 1024
 ID_BYTES = 4
 #: bytes of text whose new words are encoded together
-TOGETHER = 1_000_000
+TOGETHER = 250_000
+#: parts of words that the tokenizer encodes at a time; an encoding is far larger than its ids
+ENCODINGS = 4096
 #: the tokenizer's own split of lower-case text, and the letters and signs it holds good for
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
 LATIN = regex.compile(r"[!-~\u00C0-\u012F]+").fullmatch
@@ -48,15 +50,13 @@ LATIN = regex.compile(r"[!-~\u00C0-\u012F]+").fullmatch
 class WordIds:
     """Token ids of texts by a tokenizer that never merges across white space.
 
-    The ids of words are kept, up to a bound, and the tokenizer encodes the new words
-    of many texts at once.
+    The ids of words and of their parts are kept in one table, up to a bound: a part is a
+    word of its own. The tokenizer encodes the new ones of many texts at once.
     """
 
-    def __init__(self, tokenizer: Tokenizer, max_bytes: int = 12_000_000):
-        self.tokenizer, self.max_bytes = tokenizer, max_bytes
-        self.held_words = self.held_parts = 0
+    def __init__(self, tokenizer: Tokenizer, max_bytes: int = 8_000_000):
+        self.tokenizer, self.max_bytes, self.held = tokenizer, max_bytes, 0
         self.known: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian bytes."""
@@ -71,34 +71,36 @@ class WordIds:
 
     @no_cycles()
     def _encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        if self.held_words > self.max_bytes:
-            self.known, self.held_words = {}, 0
-        if self.held_parts > self.max_bytes:
-            self.parts, self.held_parts = {}, 0
+        if self.held > self.max_bytes:
+            self.known, self.held = {}, 0
         split = [text.split() for text in texts]
         found = [list(map(self.known.get, words)) for words in split]
         lacking = [at for at, ids in enumerate(found) if None in ids]
         new = {word for at in lacking for word, ids in zip(split[at], found[at]) if ids is None}
-        cuts = {word: self.cut(word.decode()) for word in new}
-        parts = list({part for cut in cuts.values() for part in cut}.difference(self.parts))
-        for part, encoding in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-            ids = encoding.ids
-            self.parts[part] = pack_ids(f"<{len(ids)}I", *ids)
-            self.held_parts += len(part)
+        cuts = {word: self.cut(word) for word in new}
+        parts = list({part for cut in cuts.values() for part in cut}.difference(self.known))
+        for start in range(0, len(parts), ENCODINGS):
+            some = parts[start : start + ENCODINGS]
+            encodings = self.tokenizer.encode_batch_fast(list(map(bytes.decode, some)), add_special_tokens=False)
+            for part, encoding in zip(some, encodings):
+                ids = encoding.ids
+                self.known[part] = pack_ids(f"<{len(ids)}I", *ids)
         for word, cut in cuts.items():
-            self.known[word] = b"".join(map(self.parts.__getitem__, cut))
-            self.held_words += len(word)
+            if word not in self.known:
+                self.known[word] = b"".join(map(self.known.__getitem__, cut))
+        self.held += sum(map(len, new.union(parts)))
         for at in lacking:
             found[at] = [self.known[word] if ids is None else ids for word, ids in zip(split[at], found[at])]
         return map(b"".join, found)
 
     @staticmethod
-    def cut(word: str) -> list[str]:
+    def cut(word: bytes) -> list[bytes]:
         """The parts of a word that the tokenizer encodes one by one. Words beyond Latin
         letters, which it may compose anew, and special tokens are left whole."""
-        if word.isascii() and word.isalpha():
+        if word.isalpha():  # ASCII letters only
             return [word.lower()]
-        return PARTS(word.lower()) if LATIN(word) and "<|" not in word else [word]
+        text = word.decode()
+        return [part.encode() for part in PARTS(text.lower())] if LATIN(text) and "<|" not in text else [word]
 
 
 def closest_fill(waiting: dict[int, list], room: int) -> dict[int, int]:

@@ -1,8 +1,10 @@
 """Encoders, counters and language models against plain restatements and exact round trips."""
 
+import itertools
 import math
 import os
 import random
+import tracemalloc
 import weakref
 
 import pyarrow as pa
@@ -205,3 +207,14 @@ def test_stages_without_tables_free_those_of_earlier_ones(monkeypatch, column):
     once_per_worker("earlier", dict)
     assert len(run_by_workers[0](pa.array(["a b c", None]))) == 2
     assert not word_table._held
+
+
+def test_words_that_are_their_own_part_are_kept_once():
+    words = packing.WordIds(Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")))
+    text = " ".join("".join(letters) for letters in itertools.product("abcdefgh", repeat=5))
+    tracemalloc.start()
+    for _ in words.encode([text]):
+        pass
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 170 * 8**5
