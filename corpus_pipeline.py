@@ -40,8 +40,10 @@ def no_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Packs the documents into training sequences."""
-    return packing.pack(docs, shared_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"))
+    """Packs the documents into training sequences. Executors still hold the memory that the
+    stages before it took, so its workers keep fewer words."""
+    tokenizer = shared_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    return packing.pack(docs, tokenizer, word_bytes=4_000_000)
 
 
 STAGES = [

@@ -39,9 +39,9 @@ END = 1
 WAITING = 1024
 ID_BYTES = 4
 #: bytes of text whose new words are encoded together
-TOGETHER = 250_000
-#: parts of words that the tokenizer encodes at a time; an encoding is far larger than its ids
-ENCODINGS = 4096
+TOGETHER = 1_000_000
+#: bytes of words whose ids a worker keeps
+WORD_BYTES = 12_000_000
 #: the tokenizer's own split of lower-case text, and the letters and signs it holds good for
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
 LATIN = regex.compile(r"[!-~\u00C0-\u012F]+").fullmatch
@@ -54,7 +54,7 @@ class WordIds:
     word of its own. The tokenizer encodes the new ones of many texts at once.
     """
 
-    def __init__(self, tokenizer: Tokenizer, max_bytes: int = 8_000_000):
+    def __init__(self, tokenizer: Tokenizer, max_bytes: int = WORD_BYTES):
         self.tokenizer, self.max_bytes, self.held = tokenizer, max_bytes, 0
         self.known: dict[bytes, bytes] = {}
 
@@ -79,16 +79,15 @@ class WordIds:
         new = {word for at in lacking for word, ids in zip(split[at], found[at]) if ids is None}
         cuts = {word: self.cut(word) for word in new}
         parts = list({part for cut in cuts.values() for part in cut}.difference(self.known))
-        for start in range(0, len(parts), ENCODINGS):
-            some = parts[start : start + ENCODINGS]
-            encodings = self.tokenizer.encode_batch_fast(list(map(bytes.decode, some)), add_special_tokens=False)
-            for part, encoding in zip(some, encodings):
-                ids = encoding.ids
-                self.known[part] = pack_ids(f"<{len(ids)}I", *ids)
+        encodings = self.tokenizer.encode_batch_fast(list(map(bytes.decode, parts)), add_special_tokens=False)
+        for part, encoding in zip(parts, encodings):
+            ids = encoding.ids
+            self.known[part] = pack_ids(f"<{len(ids)}I", *ids)
+            self.held += len(part)
         for word, cut in cuts.items():
             if word not in self.known:
                 self.known[word] = b"".join(map(self.known.__getitem__, cut))
-        self.held += sum(map(len, new.union(parts)))
+                self.held += len(word)
         for at in lacking:
             found[at] = [self.known[word] if ids is None else ids for word, ids in zip(split[at], found[at])]
         return map(b"".join, found)
@@ -193,11 +192,14 @@ class Packer:
 SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-def pack(documents: DataFrame, tokenizer: Broadcast, capacity: int = SEQUENCE, end: int = END) -> DataFrame:
+def pack(
+    documents: DataFrame, tokenizer: Broadcast, capacity: int = SEQUENCE, end: int = END, word_bytes: int = WORD_BYTES
+) -> DataFrame:
     """The pieces of every row of ``documents`` (doc_id, text) and their places in sequences.
 
     ``tokenizer``: a tokenizer file shared with the workers. Each document's ids are
-    followed by the id ``end``; every id lies in exactly one piece.
+    followed by the id ``end``; every id lies in exactly one piece. A smaller ``word_bytes``
+    takes less memory and more time, and gives the same result.
     """
     key = "word ids", uuid.uuid4()
     names = [field.split()[0] for field in SCHEMA.split(", ")]
@@ -205,7 +207,7 @@ def pack(documents: DataFrame, tokenizer: Broadcast, capacity: int = SEQUENCE, e
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        words = once_per_worker(key, lambda: WordIds(Tokenizer.from_str(tokenizer.value.decode())))
+        words = once_per_worker(key, lambda: WordIds(Tokenizer.from_str(tokenizer.value.decode()), word_bytes))
         packer = Packer(capacity, TaskContext.get().partitionId() << 40)
 
         def packed() -> pa.RecordBatch:
