@@ -1,5 +1,6 @@
 """Reading damaged and deeply nested pages; the pages are made up for the tests."""
 
+from tenderlens.functions import html_pages
 from tenderlens.functions.html_pages import find, parse, parse_page, rendered_text
 from tests.test_pages import PAGER_NEXT, card, listing
 
@@ -26,3 +27,11 @@ def test_stray_end_tag_in_a_cell_keeps_the_table():
     )
     rows = parse_page("detail", html)["rows"]
     assert [cell["text"] for row in rows for cell in row] == ["Acme", "Beta"]
+
+
+def test_a_page_lists_its_elements_without_a_walk(monkeypatch):
+    page = parse("<div><p>a<p>b<table><tr><td>c<br></div><td>d</table></div><i>e</i>")
+    walked = list(html_pages.elements(find(page, tag="div")))
+    monkeypatch.delattr(html_pages, "_walk", raising=False)
+    div, *inside, last = html_pages.elements(page)
+    assert (div.tag, last.tag) == ("div", "i") and inside == walked
